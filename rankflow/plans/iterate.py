@@ -7,8 +7,9 @@ Plan, per run:
    node's starting rank, out-degree and fan-out.  Links are then salted: a
    node with more than ``salt_rows`` distinct out-links is spread over
    several ``salt`` buckets by a hash of the target, so a hot source's links
-   are split over many tasks.  The salted links are hash-partitioned by
-   ``(src, salt)`` and cached; they are never shuffled again.
+   are split over many tasks.  The salted links are hash-partitioned and
+   sorted by ``(src, salt)`` and cached; they are never shuffled or sorted
+   again, whether the planner joins them by sort-merge or by broadcast.
 
 2. Step t.  Each node's share ``rank / out_degree`` is replicated to its salt
    buckets (only hot nodes have more than one) and joined to the cached links;
@@ -61,11 +62,13 @@ class RankRun:
     first_step: int
     last_step: int
     converged: bool
+    initial_path: str
     trace: list[StepStats] = field(default_factory=list)
 
     def state_at(self, step: int) -> DataFrame:
-        """State after ``step`` (the starting state for ``first_step - 1``)."""
-        return self.spark.read.parquet(state_path(self.run_dir, step))
+        """State after ``step``; ``first_step - 1`` gives the starting state."""
+        path = state_path(self.run_dir, step) if step >= self.first_step else self.initial_path
+        return self.spark.read.parquet(path)
 
     def state(self) -> DataFrame:
         return self.state_at(self.last_step)
@@ -126,6 +129,7 @@ def salted_links(folded: DataFrame, nodes: DataFrame, partitions: int) -> DataFr
         folded.join(buckets, "src")
         .select("src", F.pmod(F.xxhash64("dst"), F.col("nsalt").cast("bigint")).cast("int").alias("salt"), "dst", "mult")
         .repartition(partitions, "src", "salt")
+        .sortWithinPartitions("src", "salt")
     )
 
 
@@ -173,6 +177,77 @@ def step_frame(prev: DataFrame, links: DataFrame, damping: float) -> DataFrame:
     )
 
 
+@dataclass
+class PreparedGraph:
+    """A graph ready for rank steps: starting state on disk, links cached."""
+
+    spark: SparkSession
+    initial_path: str
+    links: DataFrame
+
+    def release(self) -> None:
+        self.links.unpersist()
+
+
+def prepare(
+    graph: LinkGraph,
+    run_dir: str,
+    *,
+    salt_rows: int = settings.SALT_ROWS,
+    max_salt: int = settings.MAX_SALT,
+) -> PreparedGraph:
+    """Fold parallel links, write the starting node table, cache the salted links."""
+    spark = graph.links.sparkSession
+    folded = graph.links.groupBy("src", "dst").agg(F.sum("mult").alias("mult"))
+    initial_path = f"{run_dir}/initial"
+    node_table(graph, folded, salt_rows, max_salt).write.parquet(initial_path)
+    nodes = spark.read.parquet(initial_path)
+    links = salted_links(folded, nodes, settings.shuffle_partitions(spark)).persist(StorageLevel.MEMORY_AND_DISK)
+    return PreparedGraph(spark, initial_path, links)
+
+
+def iterate(
+    prepared: PreparedGraph,
+    damping: float,
+    *,
+    tolerance: float = settings.TOLERANCE,
+    max_steps: int = settings.MAX_STEPS,
+    first_step: int = 1,
+    run_dir: Optional[str] = None,
+    on_step: Optional[Callable[[int, DataFrame], None]] = None,
+) -> RankRun:
+    """Run steps ``first_step, first_step + 1, ...`` from the prepared starting state."""
+    damping = settings.validate_damping(damping)
+    if first_step < 1:
+        raise ValueError("first_step starts at 1")
+    spark = prepared.spark
+    run_dir = run_dir or settings.new_run_dir(spark, "rank")
+    run = RankRun(spark, run_dir, damping, first_step, first_step - 1, False, prepared.initial_path)
+    previous_path = prepared.initial_path
+    for t in range(first_step, max_steps + 1):
+        prev = spark.read.parquet(previous_path)
+        new = step_frame(prev, prepared.links, damping)
+        obs = Observation(f"rank_step_{t}")
+        observed = new.observe(
+            obs,
+            F.count_if(moved(F.col("rank"), F.col("prev_rank"), tolerance)).alias("unconverged"),
+            F.sum("rank").alias("rank_sum"),
+            F.sum(F.when(F.col("out_degree") == 0, F.col("rank"))).alias("dangling_rank"),
+        )
+        previous_path = state_path(run_dir, t)
+        observed.select(*STATE_COLUMNS).write.parquet(previous_path)
+        m = obs.get
+        stats = StepStats(t, int(m["unconverged"] or 0), float(m["rank_sum"] or 0.0), float(m["dangling_rank"] or 0.0))
+        run.trace.append(stats)
+        run.last_step = t
+        run.converged = stats.unconverged == 0
+        if on_step is not None:
+            on_step(t, run.state_at(t))
+        if run.converged:
+            break
+    return run
+
+
 def rank_until_settled(
     graph: LinkGraph,
     damping: float,
@@ -189,42 +264,14 @@ def rank_until_settled(
 
     ``first_step`` numbers the first step run (a resumed run continues the
     numbering of its saved state).  ``on_step(t, state)`` is called after
-    each step with the new state, for snapshots in other layouts.
+    each step with the new state, for snapshots in other layouts.  The run
+    folder holds the starting state and every step's state as parquet.
     """
-    damping = settings.validate_damping(damping)
-    if first_step < 1:
-        raise ValueError("first_step starts at 1")
+    settings.validate_damping(damping)
     spark = graph.links.sparkSession
     run_dir = run_dir or settings.new_run_dir(spark, "rank")
-    partitions = settings.shuffle_partitions(spark)
-
-    folded = graph.links.groupBy("src", "dst").agg(F.sum("mult").alias("mult"))
-    node_table(graph, folded, salt_rows, max_salt).write.parquet(state_path(run_dir, first_step - 1))
-    nodes = spark.read.parquet(state_path(run_dir, first_step - 1))
-    links = salted_links(folded, nodes, partitions).persist(StorageLevel.MEMORY_AND_DISK)
-
-    run = RankRun(spark, run_dir, damping, first_step, first_step - 1, False)
+    prepared = prepare(graph, run_dir, salt_rows=salt_rows, max_salt=max_salt)
     try:
-        for t in range(first_step, max_steps + 1):
-            prev = spark.read.parquet(state_path(run_dir, t - 1))
-            new = step_frame(prev, links, damping)
-            obs = Observation(f"rank_step_{t}")
-            observed = new.observe(
-                obs,
-                F.count_if(moved(F.col("rank"), F.col("prev_rank"), tolerance)).alias("unconverged"),
-                F.sum("rank").alias("rank_sum"),
-                F.sum(F.when(F.col("out_degree") == 0, F.col("rank"))).alias("dangling_rank"),
-            )
-            observed.select(*STATE_COLUMNS).write.parquet(state_path(run_dir, t))
-            m = obs.get
-            stats = StepStats(t, int(m["unconverged"] or 0), float(m["rank_sum"] or 0.0), float(m["dangling_rank"] or 0.0))
-            run.trace.append(stats)
-            run.last_step = t
-            run.converged = stats.unconverged == 0
-            if on_step is not None:
-                on_step(t, run.state_at(t))
-            if run.converged:
-                break
+        return iterate(prepared, damping, tolerance=tolerance, max_steps=max_steps, first_step=first_step, run_dir=run_dir, on_step=on_step)
     finally:
-        links.unpersist()
-    return run
+        prepared.release()

@@ -34,8 +34,8 @@ def parse_adjacency(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_rank_state(lines: DataFrame) -> DataFrame:
-    """``line`` rows -> ``[line_id,] node, rank, neighbors``.
+def parse_rank_state(lines: DataFrame, keep_line: bool = False) -> DataFrame:
+    """``line`` rows -> ``[line_id,] node, rank, neighbors[, line]``.
 
     A line whose second token is missing or not a number fails the job, so no
     null rank ever gets through.
@@ -46,6 +46,7 @@ def parse_rank_state(lines: DataFrame) -> DataFrame:
         F.get("_t", 0).alias("node"),
         parse_rank(F.get("_t", 1), F.col("line")).alias("rank"),
         F.slice("_t", 3, F.greatest(F.size("_t") - 2, F.lit(0))).alias("neighbors"),
+        *(["line"] if keep_line else []),
     )
 
 
@@ -63,17 +64,6 @@ def read_rank_state(spark: SparkSession, path: str) -> DataFrame:
     return parse_rank_state(_text_lines(spark, path))
 
 
-def read_top_k(spark: SparkSession, path: str) -> DataFrame:
-    """Scan ``node<TAB>rank`` lines, keeping file order as ``position``."""
-    lines = spark.read.text(path).withColumnRenamed("value", "line")
-    t = tokens("line")
-    return (
-        lines.select("line", t.alias("_t"))
-        .where(F.size("_t") > 0)
-        .select(F.get("_t", 0).alias("node"), parse_rank(F.get("_t", 1), F.col("line")).alias("rank"), "line")
-    )
-
-
 def adjacency_graph(adjacency: DataFrame):
     """LinkGraph of parsed adjacency rows (a node's lines pool)."""
     from rankflow.operators.graph import LinkGraph
