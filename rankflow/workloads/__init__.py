@@ -16,6 +16,8 @@ Tables used:
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +40,16 @@ from rankflow.sources.text_graph import parse_adjacency, parse_rank_state, read_
 DAMPING = settings.DEFAULT_DAMPING
 
 
+def reference_sql() -> dict[str, str]:
+    """Plain SQL (DuckDB dialect, tables as views under their names) stating what a job returns.
+
+    One ``<job>.sql`` file beside this module per job whose result SQL can
+    state; used to test the Spark jobs.
+    """
+    folder = resources.files(__name__)
+    return {f.name[:-4]: f.read_text() for f in folder.iterdir() if f.name.endswith(".sql")}
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
