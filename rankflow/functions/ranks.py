@@ -29,3 +29,8 @@ def delta(rank: Column, previous_rank: Column) -> Column:
 def moved(rank: Column, previous_rank: Column, tolerance: float) -> Column:
     """True where the rank changed by strictly more than the tolerance."""
     return delta(rank, previous_rank) > F.lit(float(tolerance))
+
+
+def utc_date(ts: Column) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))

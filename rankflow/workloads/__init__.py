@@ -322,3 +322,13 @@ def derived_graph_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         },
         DAMPING,
     )
+
+
+# ---- arriving link records ------------------------------------------------
+
+def incremental_adjacency_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Adjacency table kept by merging each UTC day of link records in date order."""
+    from rankflow.streaming.merge import merge_daily_batches
+
+    root = settings.new_run_dir(spark, "adjacency-table")
+    return merge_daily_batches(table(spark, tables_dir, "web_links"), root)
