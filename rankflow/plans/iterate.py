@@ -3,13 +3,16 @@
 Plan, per run:
 
 1. Prepare once.  Parallel links fold into ``(src, dst, mult)`` (a map-side
-   combined aggregate); one more aggregate builds the node table with each
-   node's starting rank, out-degree and fan-out.  Links are then salted: a
-   node with more than ``salt_rows`` distinct out-links is spread over
-   several ``salt`` buckets by a hash of the target, so a hot source's links
-   are split over many tasks.  The salted links are hash-partitioned and
-   sorted by ``(src, salt)`` and cached; they are never shuffled or sorted
-   again, whether the planner joins them by sort-merge or by broadcast.
+   combined aggregate, kept for the rest of the preparation so the source
+   plan runs once); one more aggregate builds the node table with each
+   node's starting rank, out-degree and fan-out, and gives every node a
+   64-bit id.  The loop only ever moves ids: a URL can be hundreds of bytes,
+   an id is eight.  Links are then salted: a node with more than
+   ``salt_rows`` distinct out-links is spread over several ``salt`` buckets
+   by a hash of the target, so a hot source's links are split over many
+   tasks.  The salted id links are hash-partitioned and sorted by
+   ``(src, salt)`` and cached; they are never shuffled or sorted again,
+   whether the planner joins them by sort-merge or by broadcast.
 
 2. Step t.  Each node's share ``rank / out_degree`` is replicated to its salt
    buckets (only hot nodes have more than one) and joined to the cached links;
@@ -23,6 +26,9 @@ Plan, per run:
    yields the number of moved nodes, the rank sum and the rank held by
    dangling nodes, so one action per step does everything.
 
+3. Names come back once: a state is joined to the node table on the id
+   only when it is read.
+
 The loop stops at the first step where no node moved by more than the
 tolerance, or at the step cap.  Ranks are not normalised and rank held by
 dangling nodes is lost, as the recurrence prescribes.
@@ -41,7 +47,9 @@ from rankflow import settings
 from rankflow.functions.ranks import damped, moved, share
 from rankflow.operators.graph import LinkGraph
 
-STATE_COLUMNS = ["node", "rank", "out_degree", "nsalt", "declared"]
+STATE_COLUMNS = ["id", "rank", "out_degree", "nsalt", "declared"]
+STATE_SCHEMA = "id BIGINT, rank DOUBLE, out_degree BIGINT, nsalt INT, declared BOOLEAN"
+INITIAL_SCHEMA = "id BIGINT, node STRING, rank DOUBLE, out_degree BIGINT, nsalt INT, declared BOOLEAN"
 
 
 @dataclass(frozen=True)
@@ -65,10 +73,15 @@ class RankRun:
     initial_path: str
     trace: list[StepStats] = field(default_factory=list)
 
+    def names(self) -> DataFrame:
+        return self.spark.read.schema(INITIAL_SCHEMA).parquet(self.initial_path).select("id", "node")
+
     def state_at(self, step: int) -> DataFrame:
-        """State after ``step``; ``first_step - 1`` gives the starting state."""
-        path = state_path(self.run_dir, step) if step >= self.first_step else self.initial_path
-        return self.spark.read.parquet(path)
+        """``node, rank, out_degree, declared`` after ``step``; ``first_step - 1`` gives the start."""
+        if step < self.first_step:
+            return self.spark.read.schema(INITIAL_SCHEMA).parquet(self.initial_path).select("node", "rank", "out_degree", "declared")
+        ranks = self.spark.read.schema(STATE_SCHEMA).parquet(state_path(self.run_dir, step))
+        return ranks.join(self.names(), "id").select("node", "rank", "out_degree", "declared")
 
     def state(self) -> DataFrame:
         return self.state_at(self.last_step)
@@ -94,7 +107,7 @@ def state_path(run_dir: str, step: int) -> str:
 
 
 def node_table(graph: LinkGraph, folded: DataFrame, salt_rows: int, max_salt: int) -> DataFrame:
-    """``node, rank, out_degree, nsalt, declared`` for every declared, source or target node."""
+    """``id, node, rank, out_degree, nsalt, declared`` for every declared, source or target node."""
     null_rank = F.lit(None).cast("double")
     rows = (
         folded.select(F.col("src").alias("node"), null_rank.alias("rank"), F.col("mult").alias("out_degree"), F.lit(1).cast("bigint").alias("fanout"), F.lit(True).alias("is_src"))
@@ -109,6 +122,7 @@ def node_table(graph: LinkGraph, folded: DataFrame, salt_rows: int, max_salt: in
     )
     nsalt = F.least(F.lit(max_salt), F.greatest(F.lit(1), F.ceil(F.col("fanout") / F.lit(salt_rows)))).cast("int")
     return agg.select(
+        F.monotonically_increasing_id().alias("id"),
         "node",
         F.coalesce("declared_rank", F.when(F.col("is_src"), F.lit(1.0)), F.lit(0.0)).alias("rank"),
         F.col("out_degree").cast("bigint").alias("out_degree"),
@@ -118,34 +132,42 @@ def node_table(graph: LinkGraph, folded: DataFrame, salt_rows: int, max_salt: in
 
 
 def salted_links(folded: DataFrame, nodes: DataFrame, partitions: int) -> DataFrame:
-    """``src, salt, dst, mult`` hash-partitioned by ``(src, salt)``.
+    """``src, salt, dst, mult`` over node ids, hash-partitioned and sorted by ``(src, salt)``.
 
     The salt of a link is a hash of its target modulo the source's bucket
-    count; the one-time join that looks the bucket count up is a plain
-    shuffle join, which adaptive execution splits for a hot source.
+    count.  The one-time joins that swap names for ids are plain joins the
+    planner may broadcast by size; as shuffle joins, adaptive execution
+    splits the partition of a hot source or target.
     """
-    buckets = nodes.where(F.col("out_degree") > 0).select(F.col("node").alias("src"), "nsalt")
+    sources = nodes.where(F.col("out_degree") > 0).select(F.col("node").alias("src"), F.col("id").alias("src_id"), "nsalt")
+    targets = nodes.select(F.col("node").alias("dst"), F.col("id").alias("dst_id"))
     return (
-        folded.join(buckets, "src")
-        .select("src", F.pmod(F.xxhash64("dst"), F.col("nsalt").cast("bigint")).cast("int").alias("salt"), "dst", "mult")
+        folded.join(sources, "src")
+        .join(targets, "dst")
+        .select(
+            F.col("src_id").alias("src"),
+            F.pmod(F.xxhash64("dst_id"), F.col("nsalt").cast("bigint")).cast("int").alias("salt"),
+            F.col("dst_id").alias("dst"),
+            "mult",
+        )
         .repartition(partitions, "src", "salt")
         .sortWithinPartitions("src", "salt")
     )
 
 
 def step_frame(prev: DataFrame, links: DataFrame, damping: float) -> DataFrame:
-    """One synchronous step: ``node, rank, prev_rank, out_degree, nsalt, declared``."""
+    """One synchronous step over ids: ``id, rank, prev_rank, out_degree, nsalt, declared``."""
     shares = prev.where(F.col("out_degree") > 0).select(
-        F.col("node").alias("src"),
+        F.col("id").alias("src"),
         F.explode(F.sequence(F.lit(0), F.col("nsalt") - 1)).alias("salt"),
         share(F.col("rank"), F.col("out_degree")).alias("share"),
     )
     contributions = links.join(shares, ["src", "salt"]).select(
-        F.col("dst").alias("node"), (F.col("share") * F.col("mult")).alias("inbound")
+        F.col("dst").alias("id"), (F.col("share") * F.col("mult")).alias("inbound")
     )
     none = F.lit(None)
     merged = prev.select(
-        "node",
+        "id",
         F.col("rank").alias("prev_rank"),
         F.lit(0.0).alias("inbound"),
         "out_degree",
@@ -153,7 +175,7 @@ def step_frame(prev: DataFrame, links: DataFrame, damping: float) -> DataFrame:
         "declared",
     ).unionByName(
         contributions.select(
-            "node",
+            "id",
             none.cast("double").alias("prev_rank"),
             "inbound",
             none.cast("bigint").alias("out_degree"),
@@ -161,14 +183,14 @@ def step_frame(prev: DataFrame, links: DataFrame, damping: float) -> DataFrame:
             none.cast("boolean").alias("declared"),
         )
     )
-    return merged.groupBy("node").agg(
+    return merged.groupBy("id").agg(
         F.max("prev_rank").alias("prev_rank"),
         F.sum("inbound").alias("inbound"),
         F.max("out_degree").alias("out_degree"),
         F.max("nsalt").alias("nsalt"),
         F.max("declared").alias("declared"),
     ).select(
-        "node",
+        "id",
         damped(F.col("inbound"), damping).alias("rank"),
         F.coalesce("prev_rank", F.lit(0.0)).alias("prev_rank"),
         F.coalesce("out_degree", F.lit(0).cast("bigint")).alias("out_degree"),
@@ -184,9 +206,14 @@ class PreparedGraph:
     spark: SparkSession
     initial_path: str
     links: DataFrame
+    held: list[DataFrame] = field(default_factory=list)
 
     def release(self) -> None:
+        # Dependent caches first: dropping a cache that another one was built
+        # from would make Spark rebuild the dependent one.
         self.links.unpersist()
+        for df in self.held:
+            df.unpersist()
 
 
 def prepare(
@@ -198,12 +225,17 @@ def prepare(
 ) -> PreparedGraph:
     """Fold parallel links, write the starting node table, cache the salted links."""
     spark = graph.links.sparkSession
-    folded = graph.links.groupBy("src", "dst").agg(F.sum("mult").alias("mult"))
+    folded = graph.links.groupBy("src", "dst").agg(F.sum("mult").alias("mult")).persist(StorageLevel.MEMORY_AND_DISK)
     initial_path = f"{run_dir}/initial"
-    node_table(graph, folded, salt_rows, max_salt).write.parquet(initial_path)
-    nodes = spark.read.parquet(initial_path)
-    links = salted_links(folded, nodes, settings.shuffle_partitions(spark)).persist(StorageLevel.MEMORY_AND_DISK)
-    return PreparedGraph(spark, initial_path, links)
+    try:
+        node_table(graph, folded, salt_rows, max_salt).write.parquet(initial_path)
+        nodes = spark.read.schema(INITIAL_SCHEMA).parquet(initial_path)
+        links = salted_links(folded, nodes, settings.shuffle_partitions(spark)).persist(StorageLevel.MEMORY_AND_DISK)
+        links.count()
+    except BaseException:
+        folded.unpersist()
+        raise
+    return PreparedGraph(spark, initial_path, links, [folded])
 
 
 def iterate(
@@ -225,7 +257,8 @@ def iterate(
     run = RankRun(spark, run_dir, damping, first_step, first_step - 1, False, prepared.initial_path)
     previous_path = prepared.initial_path
     for t in range(first_step, max_steps + 1):
-        prev = spark.read.parquet(previous_path)
+        schema = INITIAL_SCHEMA if previous_path == prepared.initial_path else STATE_SCHEMA
+        prev = spark.read.schema(schema).parquet(previous_path).select(*STATE_COLUMNS)
         new = step_frame(prev, prepared.links, damping)
         obs = Observation(f"rank_step_{t}")
         observed = new.observe(

@@ -52,16 +52,21 @@ def basket_links(lineitem: DataFrame) -> DataFrame:
     seq = keys.select(
         F.col("l_partkey").cast("string").alias("src"),
         F.lead("l_partkey").over(order).cast("string").alias("next"),
-        "copies",
+        F.col("copies").cast("bigint").alias("copies"),
     )
-    repeats = seq.where(F.col("copies") > 1).select("src", F.col("src").alias("dst"), (F.col("copies") - 1).alias("mult"))
-    steps = seq.where(F.col("next").isNotNull()).select("src", F.col("next").alias("dst"), F.lit(1).cast("bigint").alias("mult"))
-    return repeats.unionByName(steps)
+    both = F.array(
+        F.struct(F.col("src").alias("dst"), (F.col("copies") - 1).alias("mult")),
+        F.struct(F.col("next").alias("dst"), F.lit(1).cast("bigint").alias("mult")),
+    )
+    kept = F.filter(both, lambda x: x["dst"].isNotNull() & (x["mult"] > 0))
+    return seq.select("src", F.explode(kept).alias("l")).select("src", F.col("l.dst").alias("dst"), F.col("l.mult").alias("mult"))
 
 
 def basket_graph(lineitem: DataFrame) -> LinkGraph:
+    """Declared nodes are the link sources, which every rank run counts as declared anyway."""
     links = basket_links(lineitem)
-    return LinkGraph(links, links.select(F.col("src").alias("node"), F.lit(1.0).alias("rank")))
+    no_extra = links.sparkSession.createDataFrame([], "node STRING, rank DOUBLE")
+    return LinkGraph(links, no_extra)
 
 
 def web_href_edges(pages: DataFrame) -> DataFrame:

@@ -15,13 +15,14 @@ from rankflow.operators.graph import LinkGraph
 
 
 def unique_links(web_links: DataFrame) -> DataFrame:
-    """One row per ``link_id``.
+    """One row per ``link_id`` (pass only the columns needed).
 
-    Copies are equal in every column, so any one will do; the aggregate is
-    combined map-side, so even a link_id with a huge number of copies
-    shuffles at most one row per input partition.
+    Copies are equal in every column, so dropping exact duplicates keeps one
+    row per link id.  That is a hash aggregate on the columns themselves,
+    combined map-side: even a link id with a huge number of copies shuffles
+    at most one row per input partition, and nothing is sorted.
     """
-    return web_links.dropDuplicates(["link_id"])
+    return web_links.distinct()
 
 
 def kept_links(web_links: DataFrame) -> DataFrame:
