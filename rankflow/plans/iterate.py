@@ -246,9 +246,13 @@ def iterate(
     max_steps: int = settings.MAX_STEPS,
     first_step: int = 1,
     run_dir: Optional[str] = None,
-    on_step: Optional[Callable[[int, DataFrame], None]] = None,
+    on_step: Optional[Callable[[int, DataFrame, DataFrame], None]] = None,
 ) -> RankRun:
-    """Run steps ``first_step, first_step + 1, ...`` from the prepared starting state."""
+    """Run steps ``first_step, first_step + 1, ...`` from the prepared starting state.
+
+    ``on_step(t, state, ranks_by_id)`` gets the named state and the raw
+    ``id, rank`` table of each step, for snapshots in other layouts.
+    """
     damping = settings.validate_damping(damping)
     if first_step < 1:
         raise ValueError("first_step starts at 1")
@@ -275,7 +279,7 @@ def iterate(
         run.last_step = t
         run.converged = stats.unconverged == 0
         if on_step is not None:
-            on_step(t, run.state_at(t))
+            on_step(t, run.state_at(t), spark.read.schema(STATE_SCHEMA).parquet(previous_path))
         if run.converged:
             break
     return run
@@ -289,15 +293,15 @@ def rank_until_settled(
     max_steps: int = settings.MAX_STEPS,
     first_step: int = 1,
     run_dir: Optional[str] = None,
-    on_step: Optional[Callable[[int, DataFrame], None]] = None,
+    on_step: Optional[Callable[[int, DataFrame, DataFrame], None]] = None,
     salt_rows: int = settings.SALT_ROWS,
     max_salt: int = settings.MAX_SALT,
 ) -> RankRun:
     """Rank every node of ``graph`` until settled or ``max_steps``.
 
     ``first_step`` numbers the first step run (a resumed run continues the
-    numbering of its saved state).  ``on_step(t, state)`` is called after
-    each step with the new state, for snapshots in other layouts.  The run
+    numbering of its saved state).  ``on_step(t, state, ranks_by_id)`` is
+    called after each step, for snapshots in other layouts.  The run
     folder holds the starting state and every step's state as parquet.
     """
     settings.validate_damping(damping)

@@ -89,11 +89,11 @@ def top10_job(state_lines: DataFrame, prefix: str, k: int = settings.TOP_K) -> s
     return path
 
 
-def _text_snapshots(prefix: str, adjacency: DataFrame):
+def _text_snapshots(prefix: str, neighbors_by_id: DataFrame):
     """Callback writing each step's state, with pooled neighbours, to ``prefix + '{t+1}'``."""
 
-    def write(step: int, state: DataFrame) -> None:
-        with_links = state.select("node", "rank").join(adjacency, "node", "left").select(
+    def write(step: int, state: DataFrame, ranks_by_id: DataFrame) -> None:
+        with_links = ranks_by_id.select("id", "rank").join(neighbors_by_id, "id").select(
             "node", "rank", F.coalesce("neighbors", F.array().cast("array<string>")).alias("neighbors")
         )
         write_rank_state(with_links, f"{prefix}{step + 1}")
@@ -101,39 +101,65 @@ def _text_snapshots(prefix: str, adjacency: DataFrame):
     return write
 
 
+@dataclass
+class TextGraph:
+    """Adjacency text parsed once, for any number of runs over it."""
+
+    adjacency: DataFrame
+    pooled: DataFrame
+    prepared: PreparedGraph
+    neighbors_by_id: DataFrame
+
+    @staticmethod
+    def load(lines: DataFrame) -> "TextGraph":
+        spark = lines.sparkSession
+        adjacency = parse_adjacency(lines).persist(StorageLevel.MEMORY_AND_DISK)
+        pooled = pooled_lines(adjacency).persist(StorageLevel.MEMORY_AND_DISK)
+        prepared = prepare(LinkGraph.from_adjacency(adjacency), settings.new_run_dir(spark, "rank"))
+        names = spark.read.parquet(prepared.initial_path).select("id", "node")
+        by_id = (
+            names.join(pooled, "node", "left")
+            .repartition(settings.shuffle_partitions(spark), "id")
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        return TextGraph(adjacency, pooled, prepared, by_id)
+
+    def release(self) -> None:
+        self.neighbors_by_id.unpersist()
+        self.prepared.release()
+        self.pooled.unpersist()
+        self.adjacency.unpersist()
+
+
 def analyze_adjacency(
     lines: DataFrame,
     damping: float,
     prefix: str,
     *,
     k: int = settings.TOP_K,
-    prepared: Optional[PreparedGraph] = None,
+    graph: Optional[TextGraph] = None,
 ) -> Analysis:
     """Whole run on adjacency text lines: report, initial state, every step, top list.
 
-    A node's several lines pool their links.  ``prepared`` lets several runs
-    over the same lines (different damping) share the graph preparation.
+    A node's several lines pool their links.  ``graph`` lets several runs
+    over the same lines (different damping) share the parsing and the graph
+    preparation.
     """
     damping = settings.validate_damping(damping)
     if int(k) < 1:
         raise ValueError("k must be at least 1")
-    spark = lines.sparkSession
-    adjacency = parse_adjacency(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    pooled = pooled_lines(adjacency).repartition(settings.shuffle_partitions(spark), "node").persist(StorageLevel.MEMORY_AND_DISK)
-    own = prepared is None
+    own = graph is None
+    if own:
+        graph = TextGraph.load(lines)
     try:
-        props = degree_summary(out_degrees(adjacency))
+        props = degree_summary(out_degrees(graph.adjacency))
         write_graph_report(props, f"{prefix}Graph")
-        write_rank_state(init_ranks(pooled), f"{prefix}1")
-        if own:
-            prepared = prepare(LinkGraph.from_adjacency(adjacency), settings.new_run_dir(spark, "rank"))
-        run = iterate(prepared, damping, on_step=_text_snapshots(prefix, pooled))
+        write_rank_state(init_ranks(graph.pooled), f"{prefix}1")
+        run = iterate(graph.prepared, damping, on_step=_text_snapshots(prefix, graph.neighbors_by_id))
         write_top_k(top_k(run.state(), k), f"{prefix}top10")
     finally:
-        if own and prepared is not None:
-            prepared.release()
-        pooled.unpersist()
-        adjacency.unpersist()
+        if own:
+            graph.release()
     return Analysis(props, run, top_k(run.state(), k))
 
 
@@ -191,13 +217,15 @@ def resume_rank_run(state_lines: DataFrame, damping: float, prefix: str, *, k: i
     state = parse_rank_state(state_lines).select("node", "rank", "neighbors").persist(StorageLevel.MEMORY_AND_DISK)
     pooled = pooled_adjacency(
         state.select(F.col("node").alias("src"), F.explode("neighbors").alias("dst")), state.select("node")
-    ).repartition(settings.shuffle_partitions(spark), "node").persist(StorageLevel.MEMORY_AND_DISK)
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     run_dir = settings.new_run_dir(spark, "resume")
     prepared = prepare(LinkGraph.from_rank_state(state), run_dir)
+    by_id = spark.read.parquet(prepared.initial_path).select("id", "node").join(pooled, "node", "left").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        run = iterate(prepared, damping, first_step=saved_step + 1, run_dir=run_dir, on_step=_text_snapshots(prefix, pooled))
+        run = iterate(prepared, damping, first_step=saved_step + 1, run_dir=run_dir, on_step=_text_snapshots(prefix, by_id))
         write_top_k(top_k(run.state(), k), f"{prefix}top10")
     finally:
+        by_id.unpersist()
         prepared.release()
         pooled.unpersist()
         state.unpersist()
