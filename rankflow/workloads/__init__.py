@@ -332,3 +332,10 @@ def incremental_adjacency_merge(spark: SparkSession, tables_dir: str) -> DataFra
 
     root = settings.new_run_dir(spark, "adjacency-table")
     return merge_daily_batches(table(spark, tables_dir, "web_links"), root)
+
+
+def reference_float32_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The adjacency text ranked with the text tool's 32-bit arithmetic and line handling."""
+    from rankflow.plans.float32 import float32_ranks
+
+    return float32_ranks(table(spark, tables_dir, "link_lines"), DAMPING)
