@@ -13,7 +13,7 @@ TOLERANCE = 0.001
 MAX_STEPS = 59
 # Damping used by the fixed jobs when none is given.
 DEFAULT_DAMPING = 0.85
-# Number of best nodes the reference jobs report.
+# Number of best nodes the classic top-list job reports.
 TOP_K = 10
 
 # A node whose distinct out-links exceed this many is split over several

@@ -40,7 +40,7 @@ from rankflow.sources.text_graph import parse_adjacency, parse_rank_state, read_
 DAMPING = settings.DEFAULT_DAMPING
 
 
-def reference_sql() -> dict[str, str]:
+def result_sql() -> dict[str, str]:
     """Plain SQL (DuckDB dialect, tables as views under their names) stating what a job returns.
 
     One ``<job>.sql`` file beside this module per job whose result SQL can

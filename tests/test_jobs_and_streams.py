@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against independent runs, round trips and laws."""
+"""Jobs without result SQL, checked against independent runs, round trips and laws."""
 
 import datetime
 import math
