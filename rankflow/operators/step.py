@@ -2,7 +2,8 @@
 
 contributions -> inbound -> attach_inbound -> apply_damping -> deltas -> count.
 Each is a plain DataFrame operator, usable on its own; the iterative run in
-``rankflow.plans.iterate`` fuses the same expressions into one plan per step.
+``rankflow.plans.iterate`` fuses the same arithmetic into one SQL statement
+per step over node ids, and the tests hold both to the same results.
 """
 
 from __future__ import annotations

@@ -36,6 +36,7 @@ dangling nodes is lost, as the recurrence prescribes.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 from typing import Callable, Optional
 
@@ -44,7 +45,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rankflow import settings
-from rankflow.functions.ranks import damped, moved, share
+
 from rankflow.operators.graph import LinkGraph
 
 STATE_COLUMNS = ["id", "rank", "out_degree", "nsalt", "declared"]
@@ -155,48 +156,55 @@ def salted_links(folded: DataFrame, nodes: DataFrame, partitions: int) -> DataFr
     )
 
 
+# One synchronous step over node ids.  {prev} is the previous state, {links}
+# the cached salted links; the step is one SQL statement so that building it
+# costs one call instead of hundreds of column-by-column ones.
+STEP_SQL = """
+WITH shares AS (
+  SELECT id AS src, explode(sequence(0, nsalt - 1)) AS salt, rank / out_degree AS share
+  FROM {prev} WHERE out_degree > 0),
+contributions AS (
+  SELECT l.dst AS id, s.share * l.mult AS inbound
+  FROM {links} l JOIN shares s ON l.src = s.src AND l.salt = s.salt),
+merged AS (
+  SELECT id, rank AS prev_rank, CAST(0 AS DOUBLE) AS inbound, out_degree, nsalt, declared FROM {prev}
+  UNION ALL
+  SELECT id, CAST(NULL AS DOUBLE), inbound, CAST(NULL AS BIGINT), CAST(NULL AS INT), CAST(NULL AS BOOLEAN)
+  FROM contributions)
+SELECT id,
+       coalesce(sum(inbound), CAST(0 AS DOUBLE)) * CAST({d} AS DOUBLE) + CAST({base} AS DOUBLE) AS rank,
+       coalesce(max(prev_rank), CAST(0 AS DOUBLE)) AS prev_rank,
+       coalesce(max(out_degree), CAST(0 AS BIGINT)) AS out_degree,
+       coalesce(max(nsalt), 1) AS nsalt,
+       coalesce(max(declared), false) AS declared
+FROM merged
+GROUP BY id
+"""
+
+
 def step_frame(prev: DataFrame, links: DataFrame, damping: float) -> DataFrame:
-    """One synchronous step over ids: ``id, rank, prev_rank, out_degree, nsalt, declared``."""
-    shares = prev.where(F.col("out_degree") > 0).select(
-        F.col("id").alias("src"),
-        F.explode(F.sequence(F.lit(0), F.col("nsalt") - 1)).alias("salt"),
-        share(F.col("rank"), F.col("out_degree")).alias("share"),
-    )
-    contributions = links.join(shares, ["src", "salt"]).select(
-        F.col("dst").alias("id"), (F.col("share") * F.col("mult")).alias("inbound")
-    )
-    none = F.lit(None)
-    merged = prev.select(
-        "id",
-        F.col("rank").alias("prev_rank"),
-        F.lit(0.0).alias("inbound"),
-        "out_degree",
-        "nsalt",
-        "declared",
-    ).unionByName(
-        contributions.select(
-            "id",
-            none.cast("double").alias("prev_rank"),
-            "inbound",
-            none.cast("bigint").alias("out_degree"),
-            none.cast("int").alias("nsalt"),
-            none.cast("boolean").alias("declared"),
-        )
-    )
-    return merged.groupBy("id").agg(
-        F.max("prev_rank").alias("prev_rank"),
-        F.sum("inbound").alias("inbound"),
-        F.max("out_degree").alias("out_degree"),
-        F.max("nsalt").alias("nsalt"),
-        F.max("declared").alias("declared"),
-    ).select(
-        "id",
-        damped(F.col("inbound"), damping).alias("rank"),
-        F.coalesce("prev_rank", F.lit(0.0)).alias("prev_rank"),
-        F.coalesce("out_degree", F.lit(0).cast("bigint")).alias("out_degree"),
-        F.coalesce("nsalt", F.lit(1)).alias("nsalt"),
-        F.coalesce("declared", F.lit(False)).alias("declared"),
-    )
+    """One synchronous step over ids: ``id, rank, prev_rank, out_degree, nsalt, declared``.
+
+    Shares ``rank / out_degree`` are replicated to each node's salt buckets and
+    joined to the cached links; contributions are summed per target with a
+    map-side combine in the same aggregate that carries each node's previous
+    state (a union and one group-by instead of a full outer join).
+    """
+    spark = prev.sparkSession
+    tag = uuid.uuid4().hex[:12]
+    prev_view, links_view = f"rankflow_prev_{tag}", f"rankflow_links_{tag}"
+    prev.createOrReplaceTempView(prev_view)
+    links.createOrReplaceTempView(links_view)
+    try:
+        return spark.sql(step_sql(prev_view, links_view, damping))
+    finally:
+        spark.catalog.dropTempView(prev_view)
+        spark.catalog.dropTempView(links_view)
+
+
+def step_sql(prev_view: str, links_view: str, damping: float) -> str:
+    d = float(damping)
+    return STEP_SQL.format(prev=prev_view, links=links_view, d=repr(d), base=repr(1.0 - d))
 
 
 @dataclass
@@ -260,16 +268,31 @@ def iterate(
     run_dir = run_dir or settings.new_run_dir(spark, "rank")
     run = RankRun(spark, run_dir, damping, first_step, first_step - 1, False, prepared.initial_path)
     previous_path = prepared.initial_path
+    tag = uuid.uuid4().hex[:12]
+    prev_view, links_view = f"rankflow_prev_{tag}", f"rankflow_links_{tag}"
+    prepared.links.createOrReplaceTempView(links_view)
+    sql = step_sql(prev_view, links_view, damping)
+    try:
+        return _steps(spark, prepared, run, sql, prev_view, tolerance, max_steps, first_step, on_step)
+    finally:
+        spark.catalog.dropTempView(prev_view)
+        spark.catalog.dropTempView(links_view)
+
+
+def _steps(spark, prepared, run, sql, prev_view, tolerance, max_steps, first_step, on_step) -> RankRun:
+    run_dir = run.run_dir
+    previous_path = prepared.initial_path
+    moved_sql = f"count_if(abs(rank - prev_rank) > CAST({float(tolerance)!r} AS DOUBLE))"
     for t in range(first_step, max_steps + 1):
         schema = INITIAL_SCHEMA if previous_path == prepared.initial_path else STATE_SCHEMA
-        prev = spark.read.schema(schema).parquet(previous_path).select(*STATE_COLUMNS)
-        new = step_frame(prev, prepared.links, damping)
+        spark.read.schema(schema).parquet(previous_path).createOrReplaceTempView(prev_view)
+        new = spark.sql(sql)
         obs = Observation(f"rank_step_{t}")
         observed = new.observe(
             obs,
-            F.count_if(moved(F.col("rank"), F.col("prev_rank"), tolerance)).alias("unconverged"),
-            F.sum("rank").alias("rank_sum"),
-            F.sum(F.when(F.col("out_degree") == 0, F.col("rank"))).alias("dangling_rank"),
+            F.expr(moved_sql).alias("unconverged"),
+            F.expr("sum(rank)").alias("rank_sum"),
+            F.expr("sum(CASE WHEN out_degree = 0 THEN rank END)").alias("dangling_rank"),
         )
         previous_path = state_path(run_dir, t)
         observed.select(*STATE_COLUMNS).write.parquet(previous_path)
