@@ -15,6 +15,7 @@ parquet tables instead.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Optional
 
@@ -89,16 +90,35 @@ def top10_job(state_lines: DataFrame, prefix: str, k: int = settings.TOP_K) -> s
     return path
 
 
-def _text_snapshots(prefix: str, neighbors_by_id: DataFrame):
-    """Callback writing each step's state, with pooled neighbours, to ``prefix + '{t+1}'``."""
+class _TextSnapshots:
+    """Writes each step's state, with pooled neighbours, to ``prefix + '{t+1}'``.
 
-    def write(step: int, state: DataFrame, ranks_by_id: DataFrame) -> None:
-        with_links = ranks_by_id.select("id", "rank").join(neighbors_by_id, "id").select(
+    A step's table is immutable once written, so its text copy is written in
+    the background while the next step runs; ``finish`` waits for all of them
+    and raises the first failure.
+    """
+
+    def __init__(self, prefix: str, neighbors_by_id: DataFrame):
+        self.prefix = prefix
+        self.neighbors_by_id = neighbors_by_id
+        self.pool = ThreadPoolExecutor(max_workers=2)
+        self.pending = []
+
+    def _write(self, step: int, ranks_by_id: DataFrame) -> None:
+        with_links = ranks_by_id.select("id", "rank").join(self.neighbors_by_id, "id").select(
             "node", "rank", F.coalesce("neighbors", F.array().cast("array<string>")).alias("neighbors")
         )
-        write_rank_state(with_links, f"{prefix}{step + 1}")
+        write_rank_state(with_links, f"{self.prefix}{step + 1}")
+
+    def __call__(self, step: int, state: DataFrame, ranks_by_id: DataFrame) -> None:
+        self.pending.append(self.pool.submit(self._write, step, ranks_by_id))
 
-    return write
+    def finish(self) -> None:
+        try:
+            for f in self.pending:
+                f.result()
+        finally:
+            self.pool.shutdown(wait=True)
 
 
 @dataclass
@@ -155,8 +175,12 @@ def analyze_adjacency(
         props = degree_summary(out_degrees(graph.adjacency))
         write_graph_report(props, f"{prefix}Graph")
         write_rank_state(init_ranks(graph.pooled), f"{prefix}1")
-        run = iterate(graph.prepared, damping, on_step=_text_snapshots(prefix, graph.neighbors_by_id))
-        write_top_k(top_k(run.state(), k), f"{prefix}top10")
+        snapshots = _TextSnapshots(prefix, graph.neighbors_by_id)
+        try:
+            run = iterate(graph.prepared, damping, on_step=snapshots)
+            write_top_k(top_k(run.state(), k), f"{prefix}top10")
+        finally:
+            snapshots.finish()
     finally:
         if own:
             graph.release()
@@ -222,8 +246,12 @@ def resume_rank_run(state_lines: DataFrame, damping: float, prefix: str, *, k: i
     prepared = prepare(LinkGraph.from_rank_state(state), run_dir)
     by_id = spark.read.parquet(prepared.initial_path).select("id", "node").join(pooled, "node", "left").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        run = iterate(prepared, damping, first_step=saved_step + 1, run_dir=run_dir, on_step=_text_snapshots(prefix, by_id))
-        write_top_k(top_k(run.state(), k), f"{prefix}top10")
+        snapshots = _TextSnapshots(prefix, by_id)
+        try:
+            run = iterate(prepared, damping, first_step=saved_step + 1, run_dir=run_dir, on_step=snapshots)
+            write_top_k(top_k(run.state(), k), f"{prefix}top10")
+        finally:
+            snapshots.finish()
     finally:
         by_id.unpersist()
         prepared.release()
