@@ -18,6 +18,9 @@ SEPARATOR_CLASS = r"[ \t\n\r\f]"
 # run without a quote or separator, then the closing quote.
 HREF_PATTERN = r'href="([^" \t\n\r\f]+)"'
 
+# A plain decimal with an optional exponent; casts alone also take NaN, 1d or hex forms.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
 
 def tokens(line: Column | str) -> Column:
     """Array of the line's tokens, in order; empty for a blank line."""
@@ -30,8 +33,12 @@ def holds_separator(value: Column) -> Column:
 
 
 def text_unsafe(value: Column) -> Column:
-    """True where an id cannot be written as one token of a text line."""
-    return (value == F.lit("")) | holds_separator(value)
+    """True where an id cannot be written as one token of a text line.
+
+    A leading U+FEFF is taken for a byte order mark, and lost, where it comes
+    first in a file.
+    """
+    return (value == F.lit("")) | holds_separator(value) | value.startswith("\ufeff")
 
 
 def href_targets(html: Column | str) -> Column:
@@ -50,6 +57,7 @@ def trailing_spaced(values: Column) -> Column:
 
 
 def parse_rank(token: Column, line: Column) -> Column:
-    """A rank token read as a double; a missing or non-numeric token fails the job."""
-    value = token.try_cast("double")
+    """A rank token read as a double; a missing token or one that is no finite decimal fails the job."""
+    number = F.when(token.rlike(DECIMAL_PATTERN), token.try_cast("double"))
+    value = F.when(F.abs(number) < F.lit(float("inf")), number)
     return F.when(value.isNull(), F.raise_error(F.concat(F.lit("rank state line without a numeric rank: "), line))).otherwise(value)

@@ -73,15 +73,17 @@ class RankRun:
     converged: bool
     initial_path: str
     trace: list[StepStats] = field(default_factory=list)
+    start_path: Optional[str] = None  # the saved state a restarted run began with
 
     def names(self) -> DataFrame:
         return self.spark.read.schema(INITIAL_SCHEMA).parquet(self.initial_path).select("id", "node")
 
     def state_at(self, step: int) -> DataFrame:
         """``node, rank, out_degree, declared`` after ``step``; ``first_step - 1`` gives the start."""
-        if step < self.first_step:
+        if step < self.first_step and self.start_path is None:
             return self.spark.read.schema(INITIAL_SCHEMA).parquet(self.initial_path).select("node", "rank", "out_degree", "declared")
-        ranks = self.spark.read.schema(STATE_SCHEMA).parquet(state_path(self.run_dir, step))
+        path = state_path(self.run_dir, step) if step >= self.first_step else self.start_path
+        ranks = self.spark.read.schema(STATE_SCHEMA).parquet(path)
         return ranks.join(self.names(), "id").select("node", "rank", "out_degree", "declared")
 
     def state(self) -> DataFrame:
@@ -182,7 +184,7 @@ GROUP BY id
 """
 
 
-def step_frame(prev: DataFrame, links: DataFrame, damping: float) -> DataFrame:
+def step_frame(prev: DataFrame, prepared: PreparedGraph, damping: float) -> DataFrame:
     """One synchronous step over ids: ``id, rank, prev_rank, out_degree, nsalt, declared``.
 
     Shares ``rank / out_degree`` are replicated to each node's salt buckets and
@@ -191,15 +193,12 @@ def step_frame(prev: DataFrame, links: DataFrame, damping: float) -> DataFrame:
     state (a union and one group-by instead of a full outer join).
     """
     spark = prev.sparkSession
-    tag = uuid.uuid4().hex[:12]
-    prev_view, links_view = f"rankflow_prev_{tag}", f"rankflow_links_{tag}"
+    prev_view = f"rankflow_prev_{uuid.uuid4().hex[:12]}"
     prev.createOrReplaceTempView(prev_view)
-    links.createOrReplaceTempView(links_view)
     try:
-        return spark.sql(step_sql(prev_view, links_view, damping))
+        return spark.sql(step_sql(prev_view, prepared.links_view, damping))
     finally:
         spark.catalog.dropTempView(prev_view)
-        spark.catalog.dropTempView(links_view)
 
 
 def step_sql(prev_view: str, links_view: str, damping: float) -> str:
@@ -209,14 +208,24 @@ def step_sql(prev_view: str, links_view: str, damping: float) -> str:
 
 @dataclass
 class PreparedGraph:
-    """A graph ready for rank steps: starting state on disk, links cached."""
+    """A graph ready for rank steps: starting state on disk, links cached.
+
+    All runs over the graph read its links through one temporary view.
+    Dropping a view also drops the cache under it, so the view lives as long
+    as the graph.
+    """
 
     spark: SparkSession
     initial_path: str
     links: DataFrame
     held: list[DataFrame] = field(default_factory=list)
+    links_view: str = field(default_factory=lambda: f"rankflow_links_{uuid.uuid4().hex[:12]}")
+
+    def __post_init__(self) -> None:
+        self.links.createOrReplaceTempView(self.links_view)
 
     def release(self) -> None:
+        self.spark.catalog.dropTempView(self.links_view)
         # Dependent caches first: dropping a cache that another one was built
         # from would make Spark rebuild the dependent one.
         self.links.unpersist()
@@ -255,9 +264,12 @@ def iterate(
     first_step: int = 1,
     run_dir: Optional[str] = None,
     on_step: Optional[Callable[[int, DataFrame, DataFrame], None]] = None,
+    start_path: Optional[str] = None,
 ) -> RankRun:
     """Run steps ``first_step, first_step + 1, ...`` from the prepared starting state.
 
+    ``start_path`` names a saved step state to start from instead.
+
     ``on_step(t, state, ranks_by_id)`` gets the named state and the raw
     ``id, rank`` table of each step, for snapshots in other layouts.
     """
@@ -266,22 +278,18 @@ def iterate(
         raise ValueError("first_step starts at 1")
     spark = prepared.spark
     run_dir = run_dir or settings.new_run_dir(spark, "rank")
-    run = RankRun(spark, run_dir, damping, first_step, first_step - 1, False, prepared.initial_path)
-    previous_path = prepared.initial_path
-    tag = uuid.uuid4().hex[:12]
-    prev_view, links_view = f"rankflow_prev_{tag}", f"rankflow_links_{tag}"
-    prepared.links.createOrReplaceTempView(links_view)
-    sql = step_sql(prev_view, links_view, damping)
+    run = RankRun(spark, run_dir, damping, first_step, first_step - 1, False, prepared.initial_path, start_path=start_path)
+    prev_view = f"rankflow_prev_{uuid.uuid4().hex[:12]}"
+    sql = step_sql(prev_view, prepared.links_view, damping)
     try:
         return _steps(spark, prepared, run, sql, prev_view, tolerance, max_steps, first_step, on_step)
     finally:
         spark.catalog.dropTempView(prev_view)
-        spark.catalog.dropTempView(links_view)
 
 
 def _steps(spark, prepared, run, sql, prev_view, tolerance, max_steps, first_step, on_step) -> RankRun:
     run_dir = run.run_dir
-    previous_path = prepared.initial_path
+    previous_path = run.start_path or prepared.initial_path
     moved_sql = f"count_if(abs(rank - prev_rank) > CAST({float(tolerance)!r} AS DOUBLE))"
     for t in range(first_step, max_steps + 1):
         schema = INITIAL_SCHEMA if previous_path == prepared.initial_path else STATE_SCHEMA

@@ -30,10 +30,15 @@ LINK_COLUMNS = ["link_id", "src", "dst", "anchor", "fetched_at", "ingested_at"]
 
 
 def link_stream(spark: SparkSession, landing_path: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream the parquet files that land in ``landing_path``, oldest first."""
+    """Stream the parquet files that land in ``landing_path``, oldest first.
+
+    Files count however old their modification time is: by default Spark
+    passes over files a week older than the newest one without an error.
+    """
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFileAge", "36500d")
         .parquet(landing_path)
     )
 

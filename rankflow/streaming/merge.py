@@ -2,18 +2,17 @@
 
 Layout under ``table_root``:
 
-    manifest/day=YYYY-MM-DD/   one row per merged day: the table version and
-                               the link-id registry written for that day
-    versions/<day>-<id>/       the whole adjacency table after that day
-    link_ids/<day>-<id>/       link ids first merged on that day
-
-A day counts as merged only once its manifest row exists, and the manifest
-row is written last, after the table version and the registry part it
-names.  A run reads the manifest, skips merged days and resumes at the first
-unmerged one; a crash part-way through a day leaves only folders that no
-manifest row names, and the retry writes fresh ones.  A record whose
-link_id an earlier day already merged adds nothing, so merging a day twice
-changes nothing.
+    manifest/merge=N/          one row per merge, in order: its day, the table
+                               version and the link-id registry written for it
+    versions/<day>-<id>/       the whole adjacency table after that merge
+    link_ids/<day>-<id>/       link ids first merged then
+
+A merge counts only once its manifest row exists, and the manifest row is
+written last, after the table version and the registry part it names.  A
+crash part-way leaves only folders that no manifest row names, and the retry
+writes fresh ones.  What is pending is decided by link ids, not by days: a
+record that arrives after its day was merged is merged by the next run, and
+merging a day twice changes nothing.
 
 Each day's merge is a full outer join of the previous version with the
 day's per-source additions; only the day's records are grouped.
@@ -22,6 +21,7 @@ day's per-source additions; only the day's records are grouped.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, time, timedelta, timezone
 from typing import Optional
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,37 +41,37 @@ def _manifest(spark: SparkSession, table_root: str) -> Optional[DataFrame]:
         raise
 
 
-def merged_days(spark: SparkSession, table_root: str) -> list:
-    m = _manifest(spark, table_root)
-    return [] if m is None else [r.day for r in m.select("day").distinct().orderBy("day").collect()]
-
-
 def current_adjacency(spark: SparkSession, table_root: str) -> DataFrame:
     """The table version of the latest merged day (empty before the first merge)."""
     m = _manifest(spark, table_root)
     if m is None:
         return spark.createDataFrame([], ADJACENCY_SCHEMA)
-    latest = m.orderBy(F.desc("day")).select("version").first()
+    latest = m.orderBy(F.desc("merge")).select("version").first()
     return spark.read.parquet(latest.version)
 
 
+def unmerged(web_links: DataFrame, table_root: str) -> DataFrame:
+    """The resolved links whose link_id no merge has taken up."""
+    links = web_links.where(F.col("dst").isNotNull())
+    m = _manifest(links.sparkSession, table_root)
+    if m is None:
+        return links
+    seen = links.sparkSession.read.parquet(*[r.link_ids for r in m.select("link_ids").collect()])
+    return links.join(seen, "link_id", "left_anti")
+
+
 def merge_day(web_links: DataFrame, table_root: str, day) -> None:
     """Merge the link records ingested on UTC ``day`` into the table."""
     spark = web_links.sparkSession
-    m = _manifest(spark, table_root)
     tag = f"{day.isoformat()}-{uuid.uuid4().hex[:8]}"
-    records = (
-        web_links.where(utc_date(F.col("ingested_at")) == F.lit(day))
-        .select("link_id", "src", "dst", "ingested_at")
-        .dropDuplicates(["link_id"])
-        .where(F.col("dst").isNotNull())
-    )
-    if m is not None:
-        seen = spark.read.parquet(*[r.link_ids for r in m.select("link_ids").collect()])
-        records = records.join(seen, "link_id", "left_anti")
+    midnight = datetime.combine(day, time(), timezone.utc)
+    of_day = web_links.where((F.col("ingested_at") >= F.lit(midnight)) & (F.col("ingested_at") < F.lit(midnight + timedelta(days=1))))
+    records = unmerged(of_day.select("link_id", "src", "dst", "ingested_at").dropDuplicates(["link_id"]), table_root)
     registry = f"{table_root}/link_ids/{tag}"
     records.select("link_id").write.parquet(registry)
     fresh = spark.read.parquet(registry)
+    if fresh.isEmpty():
+        return
     added = (
         records.join(fresh, "link_id", "left_semi")
         .groupBy(F.col("src").alias("node"))
@@ -95,22 +95,22 @@ def merge_day(web_links: DataFrame, table_root: str, day) -> None:
     )
     version = f"{table_root}/versions/{tag}"
     merged.write.parquet(version)
+    m = _manifest(spark, table_root)
+    number = 1 if m is None else m.agg(F.max("merge")).first()[0] + 1
     spark.createDataFrame([(day, version, registry)], "day DATE, version STRING, link_ids STRING").write.parquet(
-        f"{table_root}/manifest/day={day.isoformat()}"
+        f"{table_root}/manifest/merge={number:09d}"
     )
 
 
 def merge_daily_batches(web_links: DataFrame, table_root: str, max_days: Optional[int] = None) -> DataFrame:
-    """Merge every unmerged UTC day of ``web_links``, oldest first; returns the current table.
+    """Merge every UTC day of ``web_links`` that has unmerged links, oldest first; returns the current table.
 
     ``max_days`` stops after that many merges (the next call resumes).  The
     list of days is a small control list, brought to the driver to order
     the merges.
     """
     spark = web_links.sparkSession
-    done = set(merged_days(spark, table_root))
-    days = [r[0] for r in web_links.select(utc_date(F.col("ingested_at")).alias("d")).distinct().orderBy("d").collect()]
-    pending = [d for d in days if d not in done]
+    pending = [r[0] for r in unmerged(web_links, table_root).select(utc_date(F.col("ingested_at")).alias("d")).distinct().orderBy("d").collect()]
     for day in pending[: max_days if max_days is not None else len(pending)]:
         merge_day(web_links, table_root, day)
     return current_adjacency(spark, table_root)

@@ -25,11 +25,10 @@ from rankflow import settings
 from rankflow.operators import degrees, quality, state, step
 from rankflow.operators.graph import LinkGraph
 from rankflow.operators.topk import top_k as best_nodes
-from rankflow.plans import jobs
+from rankflow.plans import jobs, reports
 from rankflow.plans.iterate import rank_until_settled as settle
 from rankflow.plans.requests import run_rank_requests as serve_requests
 from rankflow.plans.summary import graphs_summary
-from rankflow.sinks.text import rank_state_lines as state_text
 from rankflow.sinks.text import write_graph_report as save_report
 from rankflow.sinks.text import write_rank_state as save_state
 from rankflow.sinks.text import write_top_k as save_top
@@ -339,3 +338,28 @@ def reference_float32_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     from rankflow.plans.float32 import float32_ranks
 
     return float32_ranks(table(spark, tables_dir, "link_lines"), DAMPING)
+
+
+def graph_top_k_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which sites hold rank: each host's total and its ten best pages."""
+    links, nodes = _link_tables(spark, tables_dir)
+    return reports.best_pages_by_host(settle(link_table_graph(links, nodes), DAMPING).ranks(), nodes, settings.TOP_K)
+
+
+def top_page_rank_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the ten best pages get their rank from."""
+    links, nodes = _link_tables(spark, tables_dir)
+    return reports.rank_sources(settle(link_table_graph(links, nodes), DAMPING), links, settings.TOP_K)
+
+
+def anchor_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Search index over anchor words, written sorted by term and read back."""
+    links, nodes = _link_tables(spark, tables_dir)
+    path = settings.new_run_dir(spark, "anchor-index")
+    reports.write_anchor_index(reports.anchor_index(settle(link_table_graph(links, nodes), DAMPING).ranks(), links), path)
+    return spark.read.parquet(path)
+
+
+def rank_step_reference_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First rank step with repeated node lines kept apart."""
+    return reports.line_rank_step(_adjacency(spark, tables_dir), DAMPING)

@@ -155,7 +155,7 @@ def test_loop_plan_keeps_links_in_place(spark):
     try:
         prev = spark.read.schema(it.INITIAL_SCHEMA).parquet(prepared.initial_path).select(*it.STATE_COLUMNS)
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-        plan = it.step_frame(prev, prepared.links, 0.85)._jdf.queryExecution().executedPlan().toString()
+        plan = it.step_frame(prev, prepared, 0.85)._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         prepared.release()
