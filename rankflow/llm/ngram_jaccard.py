@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -275,7 +275,11 @@ def _full_sets(texts: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
 
 
 def _pairs_by_ngram(texts: DataFrame, rest: DataFrame, words: int, num: int, den: int, lowest: int, highest: int) -> DataFrame:
-    """Pairs with a set that fills too few partitions, matched by any n-gram that both hold."""
+    """Pairs with a set that fills too few partitions, matched by an n-gram that both hold.
+
+    A similar partner lacks at most a fixed number of a set's n-grams, so one
+    more than that is enough to look for; the rarest are taken.
+    """
     least, most = lowest * num // den, highest
 
     def grams_of(batches):
@@ -287,6 +291,9 @@ def _pairs_by_ngram(texts: DataFrame, rest: DataFrame, words: int, num: int, den
 
     flat = texts.mapInArrow(grams_of, "node long, gram long, n long").distinct()
     keys = flat.join(rest.select("node"), "node", "left_semi").select(F.col("node").alias("r"), "gram", F.col("n").alias("m"))
+    held = flat.join(keys.select("gram").distinct(), "gram", "left_semi").groupBy("gram").agg(F.count("*").alias("held"))
+    rarest = F.row_number().over(Window.partitionBy("r").orderBy("held", "gram"))
+    keys = keys.join(held, "gram").withColumn("k", rarest).where(f"k <= m - (m * {num} + {den - 1}) div {den} + 1").select("r", "gram", "m")
     return (
         keys.join(flat, "gram")
         .where((F.col("r") != F.col("node")) & (F.least("n", "m") * den >= F.greatest("n", "m") * num))
