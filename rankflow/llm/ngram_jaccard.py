@@ -249,24 +249,33 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     return out.withColumnRenamed("id", id_col)
 
 
+def _filter_of(values: DataFrame) -> np.ndarray:
+    """A filter of fixed size that lets all ``values`` (one long column) through, and few others."""
+    mask = (1 << FILTER_BITS) - 1
+    place = values.toDF("v").groupBy(F.expr(f"shiftright(v & {mask}L, 6)").alias("w")).agg(F.expr("bit_or(shiftleft(1L, cast(v & 63L as int)))").alias("bits")).toArrow()
+    bits = np.zeros((mask + 1) // 64, np.uint64)
+    bits[place["w"].to_numpy()] = place["bits"].to_numpy().view(np.uint64)
+    return bits
+
+
+def _passes(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
+    at = values & np.uint64((1 << FILTER_BITS) - 1)
+    return ((bits[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63))) & np.uint64(1)).astype(bool)
+
+
 def _full_sets(texts: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """``node``, ``grams``: the whole n-gram set of each wanted node.
 
     The texts are read again.  A filter of fixed size keeps the sets of other
     texts out of the shuffle; what it lets through by chance is dropped after.
     """
-    spark, mask = texts.sparkSession, (1 << FILTER_BITS) - 1
-    words_of_filter = wanted.groupBy(F.expr(f"shiftright(node & {mask}L, 6)").alias("w")).agg(F.expr("bit_or(shiftleft(1L, cast(node & 63L as int)))").alias("bits")).toArrow()
-    bits = np.zeros((mask + 1) // 64, np.uint64)
-    bits[words_of_filter["w"].to_numpy()] = words_of_filter["bits"].to_numpy().view(np.uint64)
-    shared_bits = spark.sparkContext.broadcast(bits)
+    shared_bits = texts.sparkSession.sparkContext.broadcast(_filter_of(wanted.select("node")))
 
     def pick(batches):
         bits = shared_bits.value
         for _, grams, edges in _slices(batches, words):
             ids = set_ids(grams, edges)
-            at = ids & np.uint64(mask)
-            for row in np.flatnonzero((bits[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63))) & np.uint64(1)):
+            for row in np.flatnonzero(_passes(bits, ids)):
                 part = grams[edges[row] : edges[row + 1]]
                 yield pa.RecordBatch.from_arrays([pa.array(ids[row : row + 1].view(np.int64)), _lists(part, np.array([0, len(part)]))], names=["node", "grams"])
 
@@ -280,17 +289,20 @@ def _pairs_by_ngram(texts: DataFrame, rest: DataFrame, words: int, num: int, den
     A similar partner lacks at most a fixed number of a set's n-grams, so one
     more than that is enough to look for; the rarest are taken.
     """
-    least, most = lowest * num // den, highest
+    least, most = lowest * num // den, highest * den // num
+    own = _full_sets(texts, rest.select("node").distinct(), words).select(F.col("node").alias("r"), F.explode("grams").alias("gram"), F.size("grams").alias("m"))
+    keys = saved(own, new_run_dir(texts.sparkSession, "sets-with-few-partitions"))
+    shared_bits = texts.sparkSession.sparkContext.broadcast(_filter_of(keys.select("gram")))
 
     def grams_of(batches):
+        bits = shared_bits.value
         for _, grams, edges in _slices(batches, words):
             sizes = np.diff(edges)
-            fits = np.repeat((sizes >= least) & (sizes <= most), sizes)
+            fits = np.repeat((sizes >= least) & (sizes <= most), sizes) & _passes(bits, grams)
             node = np.repeat(set_ids(grams, edges), sizes)
             yield pa.RecordBatch.from_arrays([pa.array(node[fits].view(np.int64)), pa.array(grams[fits].view(np.int64)), pa.array(np.repeat(sizes, sizes)[fits])], names=["node", "gram", "n"])
 
     flat = texts.mapInArrow(grams_of, "node long, gram long, n long").distinct()
-    keys = flat.join(rest.select("node"), "node", "left_semi").select(F.col("node").alias("r"), "gram", F.col("n").alias("m"))
     held = flat.join(keys.select("gram").distinct(), "gram", "left_semi").groupBy("gram").agg(F.count("*").alias("held"))
     rarest = F.row_number().over(Window.partitionBy("r").orderBy("held", "gram"))
     keys = keys.join(held, "gram").withColumn("k", rarest).where(f"k <= m - (m * {num} + {den - 1}) div {den} + 1").select("r", "gram", "m")
