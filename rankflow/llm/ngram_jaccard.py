@@ -10,7 +10,7 @@ the same n-grams in both sets; each partition with enough n-grams in it gives
 one signature.  The number of partitions depends on a band of set sizes, and
 a set also takes part in the next band when a partner there could be similar.
 The few sets that fill too few partitions for that argument are matched by
-their n-grams themselves.
+their rarest n-grams.
 
 Signatures held by many sets are not expanded into all pairs: their members
 are first compared with one central member, and then only with members that
@@ -145,6 +145,12 @@ def _lists(values: np.ndarray, edges: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(values.view(np.int64)))
 
 
+def _rows_of(grams: np.ndarray, edges: np.ndarray, wanted: np.ndarray) -> pa.Array:
+    """The n-grams of the wanted rows; empty lists for the others."""
+    sizes = np.diff(edges)
+    return _lists(grams[np.repeat(wanted, sizes)], np.concatenate([[0], np.cumsum(np.where(wanted, sizes, 0))]))
+
+
 def _slices(batches: Iterator[pa.RecordBatch], words: int):
     for batch in batches:
         data, bounds = text_buffer(batch.column(1))
@@ -176,12 +182,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
             guest, guest_at, _ = signatures(grams, edges, 1, num, den)
             sketch = parity_sketch(grams, edges)
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(set_ids(grams, edges).view(np.int64)), pa.array(np.diff(edges)), pa.array(~found), _lists(sketch, np.arange(len(edges)) * SKETCH), _lists(own, own_at), _lists(guest, guest_at)],
+                [ids, pa.array(set_ids(grams, edges).view(np.int64)), pa.array(np.diff(edges)), _rows_of(grams, edges, ~found), _lists(sketch, np.arange(len(edges)) * SKETCH), _lists(own, own_at), _lists(guest, guest_at)],
                 names=["id", "node", "n", "rest", "sketch", "own", "guest"],
             )
 
     longs = T.ArrayType(T.LongType())
-    schema = T.StructType([T.StructField("id", id_type), T.StructField("node", T.LongType()), T.StructField("n", T.LongType()), T.StructField("rest", T.BooleanType()), T.StructField("sketch", longs), T.StructField("own", longs), T.StructField("guest", longs)])
+    schema = T.StructType([T.StructField("id", id_type), T.StructField("node", T.LongType()), T.StructField("n", T.LongType()), T.StructField("rest", longs), T.StructField("sketch", longs), T.StructField("own", longs), T.StructField("guest", longs)])
     signed = saved(texts.mapInArrow(sign, schema), f"{folder}/signed")
 
     # Signatures that at least two different sets share, with their members.
@@ -210,21 +216,16 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     standing = crowded.groupBy("node").agg(F.count("*").alias("held")).join(nodes.select("node", "n"), "node").select("node", (F.col("held") / F.col("n")).alias("standing"))
     centre = crowded.join(standing, "node").groupBy("sig").agg(F.max(F.struct("standing", "node"))["node"].alias("y"))
     hubs = crowded.join(centre, "sig").where("node <> y").select(F.least("node", "y").alias("x"), F.greatest("node", "y").alias("y")).distinct()
-    first_pairs = likely(pairs.union(hubs).distinct())
-    rest = signed.where("rest").select("node", "n").distinct()
-    lowest, highest = rest.agg(F.min("n"), F.max("n")).first()
-    if lowest is not None:
-        first_pairs = first_pairs.union(_pairs_by_ngram(texts, rest, words, num, den, lowest, highest)).distinct()
-    first_pairs = saved(first_pairs, f"{folder}/pairs")
+    first_pairs = saved(likely(pairs.union(hubs).distinct()), f"{folder}/pairs")
 
     sets = saved(_full_sets(texts, first_pairs.select(F.col("x").alias("node")).union(first_pairs.select("y")).union(crowded.select("node")).distinct(), words), f"{folder}/sets")
 
-    def linked(pairs: DataFrame) -> DataFrame:
+    def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         a, b = sets.select(F.col("node").alias("x"), F.col("grams").alias("a")), sets.select(F.col("node").alias("y"), F.col("grams").alias("b"))
         both = F.size(F.array_intersect("a", "b"))
         return pairs.join(a, "x").join(b, "y").where(both * (den + num) >= (F.size("a") + F.size("b")) * num).select("x", "y")
 
-    links = saved(linked(first_pairs), f"{folder}/links")
+    links = saved(linked(first_pairs, sets), f"{folder}/links")
     groups = connected_components(spark, links)
     placed = saved(
         crowded.join(nodes, "node").join(groups, "node", "left").select("sig", "node", "n", "sketch", F.coalesce("component", "node").alias("component")),
@@ -238,7 +239,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .select(F.col("a.node").alias("x"), F.col("b.node").alias("y"))
         .distinct()
     )
-    more = saved(linked(across), f"{folder}/more-links")
+    more = linked(across, sets)
+    rest = signed.where("size(rest) > 0").groupBy("node").agg(F.first("rest").alias("grams"))
+    missed = saved(_pairs_by_ngram(texts, saved(rest, f"{folder}/rest"), groups, words, num, den), f"{folder}/missed")
+    if not missed.isEmpty():
+        more = more.union(linked(missed, saved(_full_sets(texts, missed.select(F.explode(F.array("x", "y")).alias("node")).distinct(), words), f"{folder}/missed-sets")))
+    more = saved(more, f"{folder}/more-links")
     if not more.isEmpty():
         groups = connected_components(spark, groups.select(F.col("node").alias("x"), F.col("component").alias("y")).union(more))
 
@@ -283,32 +289,49 @@ def _full_sets(texts: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     return found.groupBy("node").agg(F.first("grams").alias("grams")).join(wanted, "node", "left_semi")
 
 
-def _pairs_by_ngram(texts: DataFrame, rest: DataFrame, words: int, num: int, den: int, lowest: int, highest: int) -> DataFrame:
-    """Pairs with a set that fills too few partitions, matched by an n-gram that both hold.
+def _pairs_by_ngram(texts: DataFrame, rest: DataFrame, groups: DataFrame, words: int, num: int, den: int) -> DataFrame:
+    """Pairs of a set that fills too few partitions with a set of at most its size.
 
-    A similar partner lacks at most a fixed number of a set's n-grams, so one
-    more than that is enough to look for; the rarest are taken.
+    (Signatures find its larger partners, as long as those fill enough.)  A
+    similar partner lacks at most a fixed number of the set's n-grams, so one
+    more than that is enough to look for.  The rarest are taken: a first pass
+    over the texts counts them, and a second finds their holders.  What
+    ``groups`` connects already is left out, so that a large group of near
+    copies, which holds its n-grams alone, gives no pairs.
     """
-    least, most = lowest * num // den, highest * den // num
-    own = _full_sets(texts, rest.select("node").distinct(), words).select(F.col("node").alias("r"), F.explode("grams").alias("gram"), F.size("grams").alias("m"))
-    keys = saved(own, new_run_dir(texts.sparkSession, "sets-with-few-partitions"))
-    shared_bits = texts.sparkSession.sparkContext.broadcast(_filter_of(keys.select("gram")))
+    lowest, highest = rest.agg(F.min(F.size("grams")), F.max(F.size("grams"))).first()
+    if lowest is None:
+        return rest.select(F.col("node").alias("x"), F.col("node").alias("y"))
+    spark, folder, least = texts.sparkSession, new_run_dir(texts.sparkSession, "sets-with-few-partitions"), lowest * num // den
+    keys = rest.select(F.col("node").alias("r"), F.explode("grams").alias("gram"), F.size("grams").alias("m"))
+    asked = spark.sparkContext.broadcast(_filter_of(keys.select("gram")))
+
+    def count(batches):
+        for _, grams, _ in _slices(batches, words):
+            values, times = np.unique(grams[_passes(asked.value, grams)], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(times)], names=["gram", "held"])
+
+    held = texts.mapInArrow(count, "gram long, held long").groupBy("gram").agg(F.sum("held").alias("held"))
+    rarest = F.row_number().over(Window.partitionBy("r").orderBy("held", "gram"))
+    keys = keys.join(held, "gram").withColumn("k", rarest).where(f"k <= m - (m * {num} + {den - 1}) div {den} + 1")
+    named = groups.withColumnRenamed("node", "of")
+    keys = saved(keys.join(named, F.col("r") == F.col("of"), "left").select("r", "gram", "m", F.coalesce("component", "r").alias("c")), f"{folder}/rarest")
+    chosen = spark.sparkContext.broadcast(_filter_of(keys.select("gram")))
 
-    def grams_of(batches):
-        bits = shared_bits.value
+    def holders(batches):
         for _, grams, edges in _slices(batches, words):
             sizes = np.diff(edges)
-            fits = np.repeat((sizes >= least) & (sizes <= most), sizes) & _passes(bits, grams)
+            size = np.repeat(sizes, sizes)
+            fits = (size >= least) & (size <= highest) & _passes(chosen.value, grams)
             node = np.repeat(set_ids(grams, edges), sizes)
-            yield pa.RecordBatch.from_arrays([pa.array(node[fits].view(np.int64)), pa.array(grams[fits].view(np.int64)), pa.array(np.repeat(sizes, sizes)[fits])], names=["node", "gram", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(node[fits].view(np.int64)), pa.array(grams[fits].view(np.int64)), pa.array(size[fits])], names=["node", "gram", "n"])
 
-    flat = texts.mapInArrow(grams_of, "node long, gram long, n long").distinct()
-    held = flat.join(keys.select("gram").distinct(), "gram", "left_semi").groupBy("gram").agg(F.count("*").alias("held"))
-    rarest = F.row_number().over(Window.partitionBy("r").orderBy("held", "gram"))
-    keys = keys.join(held, "gram").withColumn("k", rarest).where(f"k <= m - (m * {num} + {den - 1}) div {den} + 1").select("r", "gram", "m")
+    found = texts.mapInArrow(holders, "node long, gram long, n long").distinct().join(keys.select("gram").distinct(), "gram", "left_semi")
+    found = saved(found.join(named, F.col("node") == F.col("of"), "left").select("node", "gram", "n", F.coalesce("component", "node").alias("component")), f"{folder}/holders")
+    split = found.groupBy("gram").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi").select("gram")
     return (
-        keys.join(flat, "gram")
-        .where((F.col("r") != F.col("node")) & (F.least("n", "m") * den >= F.greatest("n", "m") * num))
+        keys.join(found.join(split, "gram", "left_semi"), "gram")
+        .where((F.col("c") != F.col("component")) & (F.col("n") <= F.col("m")) & (F.col("n") * den >= F.col("m") * num))
         .select(F.least("r", "node").alias("x"), F.greatest("r", "node").alias("y"))
         .distinct()
     )
