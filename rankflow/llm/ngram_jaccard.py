@@ -231,12 +231,14 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         crowded.join(nodes, "node").join(groups, "node", "left").select("sig", "node", "n", "sketch", F.coalesce("component", "node").alias("component")),
         f"{folder}/placed",
     )
-    split = placed.groupBy("sig").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi").select("sig")
-    open_members = placed.join(split, "sig", "left_semi")
+    # Of two members in different groups, at least one is outside the signature's largest group.
+    parts = placed.groupBy("sig", "component").agg(F.count("*").alias("held"))
+    split = parts.groupBy("sig").agg(F.max(F.struct("held", "component"))["component"].alias("largest"), F.count("*").alias("parts")).where("parts > 1")
+    open_members = placed.join(split, "sig")
     across = (
-        open_members.alias("a")
-        .join(open_members.alias("b"), (F.col("a.sig") == F.col("b.sig")) & (F.col("a.node") < F.col("b.node")) & (F.col("a.component") != F.col("b.component")) & close("a", "b"))
-        .select(F.col("a.node").alias("x"), F.col("b.node").alias("y"))
+        open_members.where("component <> largest").alias("a")
+        .join(open_members.alias("b"), (F.col("a.sig") == F.col("b.sig")) & (F.col("a.component") != F.col("b.component")) & close("a", "b"))
+        .select(F.least("a.node", "b.node").alias("x"), F.greatest("a.node", "b.node").alias("y"))
         .distinct()
     )
     more = linked(across, sets)
