@@ -24,14 +24,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankflow import settings
+from rankflow.functions.ranks import share
 from rankflow.operators.degrees import degree_summary, out_degrees, pooled_out_degrees
 from rankflow.operators.graph import LinkGraph
 from rankflow.operators.state import init_ranks, pooled_adjacency, pooled_lines
-from rankflow.operators.step import rank_step
+from rankflow.operators.step import apply_damping, attach_inbound, inbound_rank, rank_step
 from rankflow.operators.topk import top_k
 from rankflow.plans.iterate import PreparedGraph, RankRun, iterate, prepare
 from rankflow.sinks.text import write_graph_report, write_rank_state, write_top_k
-from rankflow.sources.link_table import declared_pages, kept_links
+from rankflow.sources.link_table import kept_links
 from rankflow.sources.text_graph import parse_adjacency, parse_rank_state
 
 
@@ -188,9 +189,11 @@ def analyze_adjacency(
 
 
 def link_table_parts(web_links: DataFrame, link_nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Kept links and declared pages of the crawled link table."""
-    links = kept_links(web_links)
-    return links, declared_pages(link_nodes, links)
+    """Kept links and known pages of the crawled link table.
+
+    Operators on the two count each link's source as declared, listed or not.
+    """
+    return kept_links(web_links), link_nodes.select("node")
 
 
 def analyze_link_table(
@@ -264,10 +267,16 @@ def step_from_initial(web_links: DataFrame, link_nodes: DataFrame, damping: floa
     """One step of the crawled link graph from its initial state.
 
     ``node, rank, previous_rank, neighbors`` for declared and target-only nodes.
+    Shares are made from the link rows, parallel links folded: a page with very
+    many links spreads rank in several tasks.
     """
     links, declared = link_table_parts(web_links, link_nodes)
     state = pooled_adjacency(links, declared).select("node", F.lit(1.0).alias("rank"), "neighbors")
-    return rank_step(state, damping)
+    folded = links.groupBy("src", "dst").agg(F.count("*").alias("mult"))
+    degrees = links.groupBy("src").agg(F.count("*").alias("out_degree"))
+    contributions = folded.join(degrees, "src").select("src", "dst", (share(F.lit(1.0), F.col("out_degree")) * F.col("mult")).alias("contribution"))
+    stepped = apply_damping(attach_inbound(state, inbound_rank(contributions)), damping)
+    return stepped.select("node", "rank", "previous_rank", "neighbors")
 
 
 def export_adjacency_text(web_links: DataFrame, link_nodes: DataFrame, text_path: str, quarantine_path: str) -> DataFrame:

@@ -30,11 +30,6 @@ def kept_links(web_links: DataFrame) -> DataFrame:
     return unique_links(web_links.select("link_id", "src", "dst")).where(F.col("dst").isNotNull())
 
 
-def declared_pages(link_nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Rows of ``node``: every known page and every source of a kept link (may repeat)."""
-    return link_nodes.select("node").unionByName(links.select(F.col("src").alias("node")))
-
-
 def link_table_graph(web_links: DataFrame, link_nodes: DataFrame) -> LinkGraph:
-    links = kept_links(web_links)
-    return LinkGraph.from_pairs(links, declared_pages(link_nodes, links))
+    """Graph of the kept links; the sources of links count as declared without being listed."""
+    return LinkGraph.from_pairs(kept_links(web_links), link_nodes.select("node"))
