@@ -109,7 +109,7 @@ def state_path(run_dir: str, step: int) -> str:
     return f"{run_dir}/state-{step:05d}"
 
 
-def node_table(graph: LinkGraph, folded: DataFrame, salt_rows: int, max_salt: int) -> DataFrame:
+def node_table(graph: LinkGraph, folded: DataFrame, salt_rows: int) -> DataFrame:
     """``id, node, rank, out_degree, nsalt, declared`` for every declared, source or target node."""
     null_rank = F.lit(None).cast("double")
     rows = (
@@ -123,7 +123,7 @@ def node_table(graph: LinkGraph, folded: DataFrame, salt_rows: int, max_salt: in
         F.sum("fanout").alias("fanout"),
         F.max("is_src").alias("is_src"),
     )
-    nsalt = F.least(F.lit(max_salt), F.greatest(F.lit(1), F.ceil(F.col("fanout") / F.lit(salt_rows)))).cast("int")
+    nsalt = F.greatest(F.lit(1), F.ceil(F.col("fanout") / F.lit(salt_rows))).cast("int")
     return agg.select(
         F.monotonically_increasing_id().alias("id"),
         "node",
@@ -134,6 +134,11 @@ def node_table(graph: LinkGraph, folded: DataFrame, salt_rows: int, max_salt: in
     )
 
 
+def link_partitions(spark: SparkSession, links: int) -> int:
+    """Partitions of the cached links: the session's shuffle partitions, or more where the links need them."""
+    return max(settings.shuffle_partitions(spark), -(-links // settings.LINKS_PER_PARTITION))
+
+
 def salted_links(folded: DataFrame, nodes: DataFrame, partitions: int) -> DataFrame:
     """``src, salt, dst, mult`` over node ids, hash-partitioned and sorted by ``(src, salt)``.
 
@@ -238,16 +243,15 @@ def prepare(
     run_dir: str,
     *,
     salt_rows: int = settings.SALT_ROWS,
-    max_salt: int = settings.MAX_SALT,
 ) -> PreparedGraph:
     """Fold parallel links, write the starting node table, cache the salted links."""
     spark = graph.links.sparkSession
     folded = graph.links.groupBy("src", "dst").agg(F.sum("mult").alias("mult")).persist(StorageLevel.MEMORY_AND_DISK)
     initial_path = f"{run_dir}/initial"
     try:
-        node_table(graph, folded, salt_rows, max_salt).write.parquet(initial_path)
+        node_table(graph, folded, salt_rows).write.parquet(initial_path)
         nodes = spark.read.schema(INITIAL_SCHEMA).parquet(initial_path)
-        links = salted_links(folded, nodes, settings.shuffle_partitions(spark)).persist(StorageLevel.MEMORY_AND_DISK)
+        links = salted_links(folded, nodes, link_partitions(spark, folded.count())).persist(StorageLevel.MEMORY_AND_DISK)
         links.count()
     except BaseException:
         folded.unpersist()
@@ -326,7 +330,6 @@ def rank_until_settled(
     run_dir: Optional[str] = None,
     on_step: Optional[Callable[[int, DataFrame, DataFrame], None]] = None,
     salt_rows: int = settings.SALT_ROWS,
-    max_salt: int = settings.MAX_SALT,
 ) -> RankRun:
     """Rank every node of ``graph`` until settled or ``max_steps``.
 
@@ -338,7 +341,7 @@ def rank_until_settled(
     settings.validate_damping(damping)
     spark = graph.links.sparkSession
     run_dir = run_dir or settings.new_run_dir(spark, "rank")
-    prepared = prepare(graph, run_dir, salt_rows=salt_rows, max_salt=max_salt)
+    prepared = prepare(graph, run_dir, salt_rows=salt_rows)
     try:
         return iterate(prepared, damping, tolerance=tolerance, max_steps=max_steps, first_step=first_step, run_dir=run_dir, on_step=on_step)
     finally:

@@ -19,8 +19,10 @@ TOP_K = 10
 # A node whose distinct out-links exceed this many is split over several
 # salt buckets, so no single task carries a hot source's whole fan-out.
 SALT_ROWS = 200_000
-# Upper bound on the salt buckets of one node.
-MAX_SALT = 1024
+# Links that one partition of the cached link table should hold.
+LINKS_PER_PARTITION = 4_000_000
+# Parts that a log of changes may have before they are merged into one.
+COMPACT_EVERY = 16
 
 
 def validate_damping(damping) -> float:

@@ -80,7 +80,7 @@ def test_salted_hot_sources_give_the_same_ranks(spark):
     """Splitting every source over several salt buckets changes nothing but the plan."""
     text = ["A B C D E", "B C", "C A", "D C E A", "E A B"]
     plain = ranks_of(run_text(spark, text, 0.85))
-    salted = ranks_of(run_text(spark, text, 0.85, salt_rows=1, max_salt=3))
+    salted = ranks_of(run_text(spark, text, 0.85, salt_rows=1))
     assert plain.keys() == salted.keys()
     assert all(math.isclose(plain[k], salted[k], abs_tol=1e-12) for k in plain)
 
