@@ -12,7 +12,8 @@ repeats:
 * ``track_out_degrees``: count each source's distinct, resolved links with a
   stateful aggregation in update mode; every micro-batch upserts the changed
   sources into a degree change log, idempotently by batch id, and appends a
-  snapshot of the running graph properties.
+  snapshot of the running graph properties.  Every few batches the log is
+  merged into a table of all sources, so a batch never reads the whole log.
 
 Deduplication state grows with the number of distinct link ids; on a
 cluster use the RocksDB state store provider
@@ -26,6 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rankflow import settings
+
 LINK_COLUMNS = ["link_id", "src", "dst", "anchor", "fetched_at", "ingested_at"]
 
 
@@ -67,10 +70,23 @@ def degree_changes(records: DataFrame) -> DataFrame:
     return links.groupBy("src").agg(F.count(F.lit(1)).cast("bigint").alias("out_degree"))
 
 
+def degrees_after(spark: SparkSession, table_path: str, batch_id: int) -> DataFrame:
+    """``src, out_degree, batch_id`` after a micro-batch: the merged table before it and the changes since.
+
+    Batches are numbered from 0 without gaps, so the paths follow from the number.
+    """
+    merged = batch_id - batch_id % settings.COMPACT_EVERY
+    parts = [f"{table_path}/changes/batch={n:012d}" for n in range(merged, batch_id + 1)]
+    if merged:
+        parts.append(f"{table_path}/merged/before={merged:012d}")
+    log = spark.read.schema("src STRING, out_degree BIGINT, batch_id BIGINT").parquet(*parts)
+    return log.groupBy("src").agg(F.max_by("out_degree", "batch_id").alias("out_degree"), F.max("batch_id").alias("batch_id"))
+
+
 def current_degrees(spark: SparkSession, table_path: str) -> DataFrame:
-    """``src, out_degree``: the latest count of each source in the degree change log."""
-    log = spark.read.parquet(f"{table_path}/changes")
-    return log.groupBy("src").agg(F.max_by("out_degree", "batch_id").cast("bigint").alias("out_degree"))
+    """``src, out_degree``: the count of each source after the latest finished micro-batch."""
+    latest = spark.read.parquet(f"{table_path}/properties").agg(F.max("batch_id")).first()[0]
+    return degrees_after(spark, table_path, latest).select("src", "out_degree")
 
 
 def source_properties(degrees: DataFrame) -> DataFrame:
@@ -88,7 +104,7 @@ def source_properties(degrees: DataFrame) -> DataFrame:
 
 
 def track_out_degrees(records: DataFrame, table_path: str, checkpoint_path: str) -> StreamingQuery:
-    """Keep ``table_path/changes`` (degree log) and ``table_path/properties`` (snapshots) current.
+    """Keep ``table_path/changes`` (degree log), ``merged`` and ``properties`` (snapshots) current.
 
     Writes are keyed by micro-batch id and overwrite that batch's folder, so
     a batch replayed after a restart leaves the same result.
@@ -99,7 +115,12 @@ def track_out_degrees(records: DataFrame, table_path: str, checkpoint_path: str)
         batch.select("src", "out_degree", F.lit(batch_id).cast("bigint").alias("batch_id")).write.mode("overwrite").parquet(
             f"{table_path}/changes/batch={batch_id:012d}"
         )
-        snapshot = source_properties(current_degrees(spark, table_path))
+        degrees = degrees_after(spark, table_path, batch_id)
+        if (batch_id + 1) % settings.COMPACT_EVERY == 0:
+            merged = f"{table_path}/merged/before={batch_id + 1:012d}"
+            degrees.write.mode("overwrite").parquet(merged)
+            degrees = spark.read.parquet(merged)
+        snapshot = source_properties(degrees)
         snapshot.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*").write.mode("overwrite").parquet(
             f"{table_path}/properties/batch={batch_id:012d}"
         )
