@@ -2,20 +2,21 @@
 
 Layout under ``table_root``:
 
-    manifest/merge=N/          one row per merge, in order: its day, the table
-                               version and the link-id registry written for it
-    versions/<day>-<id>/       the whole adjacency table after that merge
+    manifest/merge=N/          one row per merge, in order: its day, the part
+                               and the link-id registry written for it
+    parts/<day>-<id>/          the adjacency of the links merged then, or of
+                               all links so far where the row says ``whole``
     link_ids/<day>-<id>/       link ids first merged then
 
 A merge counts only once its manifest row exists, and the manifest row is
-written last, after the table version and the registry part it names.  A
-crash part-way leaves only folders that no manifest row names, and the retry
-writes fresh ones.  What is pending is decided by link ids, not by days: a
+written last, after the part and the registry it names.  A crash part-way
+leaves only folders that no manifest row names, and the retry writes fresh ones.  What is pending is decided by link ids, not by days: a
 record that arrives after its day was merged is merged by the next run, and
 merging a day twice changes nothing.
 
-Each day's merge is a full outer join of the previous version with the
-day's per-source additions; only the day's records are grouped.
+A merge reads and writes its own day's links.  The current table is the last
+whole part with the parts after it, pooled by node; every few merges a whole
+part is written, so that reading stays cheap.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from typing import Optional
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankflow import settings
 from rankflow.functions.ranks import utc_date
 
 ADJACENCY_SCHEMA = "node STRING, neighbors ARRAY<STRING>, out_degree BIGINT, last_ingested_at TIMESTAMP"
@@ -41,13 +43,32 @@ def _manifest(spark: SparkSession, table_root: str) -> Optional[DataFrame]:
         raise
 
 
-def current_adjacency(spark: SparkSession, table_root: str) -> DataFrame:
-    """The table version of the latest merged day (empty before the first merge)."""
+def _parts(spark: SparkSession, table_root: str) -> list[str]:
+    """Folders that make up the current table: the last whole part and those after it."""
     m = _manifest(spark, table_root)
     if m is None:
-        return spark.createDataFrame([], ADJACENCY_SCHEMA)
-    latest = m.orderBy(F.desc("merge")).select("version").first()
-    return spark.read.parquet(latest.version)
+        return []
+    parts = []
+    for row in m.select("merge", "part", "whole").orderBy(F.desc("merge")).collect():
+        parts.append(row.part)
+        if row.whole:
+            break
+    return parts
+
+
+def _pooled(spark: SparkSession, parts: list[str]) -> DataFrame:
+    rows = spark.read.schema(ADJACENCY_SCHEMA).parquet(*parts)
+    return rows.groupBy("node").agg(
+        F.array_sort(F.flatten(F.collect_list("neighbors"))).alias("neighbors"),
+        F.sum("out_degree").alias("out_degree"),
+        F.max("last_ingested_at").alias("last_ingested_at"),
+    )
+
+
+def current_adjacency(spark: SparkSession, table_root: str) -> DataFrame:
+    """The table after the latest merge (empty before the first)."""
+    parts = _parts(spark, table_root)
+    return _pooled(spark, parts) if parts else spark.createDataFrame([], ADJACENCY_SCHEMA)
 
 
 def unmerged(web_links: DataFrame, table_root: str) -> DataFrame:
@@ -72,34 +93,21 @@ def merge_day(web_links: DataFrame, table_root: str, day) -> None:
     fresh = spark.read.parquet(registry)
     if fresh.isEmpty():
         return
-    added = (
-        records.join(fresh, "link_id", "left_semi")
-        .groupBy(F.col("src").alias("node"))
-        .agg(
-            F.collect_list("dst").alias("add_neighbors"),
-            F.count(F.lit(1)).alias("add_degree"),
-            F.max("ingested_at").alias("add_last"),
-        )
-    )
-    previous = current_adjacency(spark, table_root)
-    merged = previous.join(added, "node", "full").select(
-        "node",
-        F.array_sort(
-            F.concat(
-                F.coalesce("neighbors", F.array().cast("array<string>")),
-                F.coalesce("add_neighbors", F.array().cast("array<string>")),
-            )
-        ).alias("neighbors"),
-        (F.coalesce("out_degree", F.lit(0)) + F.coalesce("add_degree", F.lit(0))).cast("bigint").alias("out_degree"),
-        F.greatest("last_ingested_at", "add_last").alias("last_ingested_at"),
-    )
-    version = f"{table_root}/versions/{tag}"
-    merged.write.parquet(version)
+    part = f"{table_root}/parts/{tag}"
+    records.join(fresh, "link_id", "left_semi").groupBy(F.col("src").alias("node")).agg(
+        F.array_sort(F.collect_list("dst")).alias("neighbors"),
+        F.count(F.lit(1)).alias("out_degree"),
+        F.max("ingested_at").alias("last_ingested_at"),
+    ).write.parquet(part)
+    parts = [*_parts(spark, table_root), part]
+    whole = len(parts) > settings.COMPACT_EVERY
+    if whole:
+        part = f"{part}-whole"
+        _pooled(spark, parts).write.parquet(part)
     m = _manifest(spark, table_root)
     number = 1 if m is None else m.agg(F.max("merge")).first()[0] + 1
-    spark.createDataFrame([(day, version, registry)], "day DATE, version STRING, link_ids STRING").write.parquet(
-        f"{table_root}/manifest/merge={number:09d}"
-    )
+    row = spark.createDataFrame([(day, part, whole, registry)], "day DATE, part STRING, whole BOOLEAN, link_ids STRING")
+    row.write.parquet(f"{table_root}/manifest/merge={number:09d}")
 
 
 def merge_daily_batches(web_links: DataFrame, table_root: str, max_days: Optional[int] = None) -> DataFrame:

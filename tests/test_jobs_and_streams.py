@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from rankflow import settings
 from rankflow.operators.graph import LinkGraph
+from rankflow.operators.state import pooled_adjacency
+from rankflow.operators.step import rank_step
 from rankflow.operators.topk import top_k
 from rankflow.plans.iterate import rank_until_settled
-from rankflow.plans.jobs import analyze_adjacency, resume_rank_run
+from rankflow.plans.jobs import analyze_adjacency, resume_rank_run, step_from_initial
 from rankflow.plans.requests import run_rank_requests
 from rankflow.sinks.text import write_rank_state
-from rankflow.sources.link_table import link_table_graph
+from rankflow.sources.link_table import kept_links, link_table_graph
 from rankflow.sources.readback import lines_in_file_order, rank_state_with_lines
 from rankflow.sources.text_graph import parse_adjacency, parse_rank_state, read_adjacency, read_rank_state
 from rankflow.streaming import links as streams
@@ -117,7 +119,9 @@ def _made_up_links(spark):
     )
 
 
-def test_daily_merge_laws(spark):
+@pytest.mark.parametrize("every", [1, 2, 16])
+def test_daily_merge_laws(spark, monkeypatch, every):
+    monkeypatch.setattr(settings, "COMPACT_EVERY", every)
     links = _made_up_links(spark)
     rebuild = {("p", ("q", "q", "r"), 3), ("q", ("p",), 1)}
     root = fresh(spark, "t-merge")
@@ -129,7 +133,9 @@ def test_daily_merge_laws(spark):
     assert {(r.node, tuple(r.neighbors), r.out_degree) for r in again.collect()} == rebuild
 
 
-def test_stream_restart_gives_the_same_rows(spark):
+@pytest.mark.parametrize("every", [2, 16])
+def test_stream_restart_gives_the_same_rows(spark, monkeypatch, every):
+    monkeypatch.setattr(settings, "COMPACT_EVERY", every)
     links = _made_up_links(spark).select(*streams.LINK_COLUMNS)
     run = fresh(spark, "t-stream")
     days = sorted({r[0] for r in links.select(F.to_date("ingested_at")).collect()})
@@ -166,6 +172,23 @@ def test_loop_plan_keeps_links_in_place(spark):
     assert "Exchange" not in links_branch and "Sort [" not in links_branch
 
 
+def test_links_get_more_partitions_when_they_need_them(spark):
+    from rankflow.plans.iterate import link_partitions
+
+    assert link_partitions(spark, 0) == 8
+    assert link_partitions(spark, 100 * settings.LINKS_PER_PARTITION + 1) == 101
+
+
+def test_step_from_links_equals_step_from_lists(spark):
+    links = _made_up_links(spark)
+    pages = spark.createDataFrame([("p",), ("s",)], "node string")
+    state = pooled_adjacency(kept_links(links), pages).withColumn("rank", F.lit(1.0))
+    rows = lambda frame: {r.node: (round(r["rank"], 9), r.previous_rank, tuple(r.neighbors)) for r in frame.collect()}
+    got = rows(step_from_initial(links, pages, 0.85))
+    assert got == rows(rank_step(state, 0.85))
+    assert got["r"] == (0.433333333, 0.0, ()) and got["s"] == (0.15, 1.0, ())
+
+
 def test_top_k_is_a_bounded_selection(spark):
     state = spark.range(1000).select(F.col("id").cast("string").alias("node"), (F.col("id") % 17).cast("double").alias("rank"))
     plan = top_k(state, 10)._jdf.queryExecution().executedPlan().toString()
