@@ -115,7 +115,8 @@ def signatures(grams: np.ndarray, edges: np.ndarray, above: int, num: int, den:
     tops = np.ceil(BAND ** (bands + 1)).astype(np.int64)
     own = np.searchsorted(tops, sizes)
     band = own if above == 0 else np.searchsorted(tops, top)
-    takes = (most > 0) & ((band == own) if above == 0 else (band > own))
+    # A larger partner may differ where one of the row's own size may not.
+    takes = ((sizes + top) * (den - num) // (den + num) > 0) & ((band == own) if above == 0 else (band > own))
     small = tops[band] <= SMALL
     parts = np.maximum(1, np.ceil(tops[band] / np.where(small, _fill(1, num / den), _fill(2, num / den)))).astype(np.uint64)
     row = np.repeat(np.arange(len(sizes)), sizes)
