@@ -11,10 +11,11 @@ unless their texts are duplicates, and returns an empty table for one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankflow.llm import bpe, decontaminate, exact_dedup, ngram_jaccard, quality
+from rankflow.llm.components import saved
 from rankflow.llm.workloads import WORD_VOCABULARY, vocabulary
 from rankflow.settings import new_run_dir
 
@@ -29,28 +30,44 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return scored.where(F.col("_quality") >= LEAST_QUALITY).drop("_quality")
 
 
-def _one_of_each(docs: DataFrame, keep: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is in ``keep``; of rows with one id, a single one."""
-    return docs.join(keep, F.col("doc_id").eqNullSafe(F.col("_keep")), "left_semi")
+def _digest(text: Column) -> Column:
+    return F.sha2(F.coalesce(text, F.lit("")), 256)
+
+
+def _one_of_each(docs: DataFrame, digest: Column, keep: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose id and text digest are in ``keep``; of rows that share both, a single one."""
+    folder = new_run_dir(docs.sparkSession, "kept-documents")
+    keep = saved(keep.toDF("_id", "_text").groupBy("_id", "_text").agg(F.count("*").alias("_rows")), f"{folder}/ids")
+    docs = docs.withColumn("_digest", digest)
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_text"))
+    out = docs.join(keep.where("_rows = 1"), same, "left_semi")
+    repeated = keep.where("_rows > 1")
+    if not repeated.isEmpty():
+        out = out.union(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "_digest"]))
+    return out.drop("_digest")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of equal texts."""
+    """Keep one row of each group of equal texts, with the group's smallest id."""
     groups = exact_dedup.exact_duplicate_groups(docs)
-    return _one_of_each(docs, groups.where("kept").select(F.col("doc_id").alias("_keep")))
+    return _one_of_each(docs, exact_dedup.sha256(exact_dedup.even_text(F.col("text"))), groups.where("kept").select("doc_id", "text_sha256"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of texts with at least 80 % of their 5-word shingles in common."""
-    groups = ngram_jaccard.near_duplicate_groups(docs)
-    return _one_of_each(docs, groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("_keep")))
+    """Keep one row, with the smallest id, of each group of texts with at least 80 % of their 5-word shingles in common."""
+    digest = _digest(F.col("text"))
+    # Ids may repeat or be null, so the text's digest tells rows apart; null ids come last.
+    rows = docs.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", digest.alias("digest")).alias("row"), "text")
+    groups = ngram_jaccard.near_duplicate_groups(rows, id_col="row")
+    return _one_of_each(docs, digest, groups.where("row <=> component_id").select("row.doc_id", "row.digest"))
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, whole or slightly edited."""
     benchmark = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")
-    found = decontaminate.find_benchmark_items(docs, benchmark).select(F.col("doc_id").alias("_found")).distinct()
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_found")), "left_anti")
+    digest = _digest(F.col("text"))
+    found = decontaminate.find_benchmark_items(docs.select(digest.alias("digest"), "text"), benchmark, id_col="digest")
+    return docs.join(found.select(F.col("digest").alias("_found")).distinct(), digest == F.col("_found"), "left_anti")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
