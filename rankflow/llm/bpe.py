@@ -1,12 +1,12 @@
 """Byte-pair encoding and decoding with a tokenizer's vocabulary file.
 
-A text is read piece by piece, as the file's split pattern cuts it.  Pieces of
-natural text are short and repeat, so their tokens are remembered.  A piece
-without end (a word of a million letters) runs through a transducer that
-holds a window of bounded length: no token is longer than the merge list's
-longest, so all that can still follow depends only on the tokens that end
-within that reach.  What all of these have in common is final and leaves the
-window at once.
+A text is read piece by piece, as the file's split pattern cuts it.  Each piece
+(it may be a word of a million letters) runs through a transducer that holds a
+window of bounded length: no token is longer than the merge list's longest, so
+all that can still follow depends only on the tokens that end within that
+reach.  What all of these have in common is final and leaves the window at
+once.  Pieces of natural text are short and repeat, so their tokens are
+remembered.
 """
 
 from __future__ import annotations
@@ -164,8 +164,7 @@ class BytePairCodec:
         raw = piece.encode()
         symbols = [self.letters[b] for b in raw]
         symbols[-1] += self.list.suffix
-        tokens = self.list.merge(symbols) if len(raw) <= SHORT else self.list.transduce(symbols)
-        ids = np.fromiter((self.list.ids[t] for t in tokens), "<u4").tobytes()
+        ids = np.fromiter((self.list.ids[t] for t in self.list.transduce(symbols)), "<u4").tobytes()
         if len(raw) <= SHORT:
             if len(self.known) >= REMEMBERED:
                 self.known.clear()
@@ -174,18 +173,20 @@ class BytePairCodec:
 
     def encode(self, text: str) -> bytes:
         """Token ids of a whole text as little-endian unsigned 32-bit integers."""
-        out: list[bytes] = []
+        out = bytearray()
         known = self.known
         for part in self.cut.split(text) if self.cut else [text]:
             if part in self.special:
-                out.append(int(self.special[part]).to_bytes(4, "little"))
+                out += int(self.special[part]).to_bytes(4, "little")
                 continue
             if self.composed:
                 part = unicodedata.normalize("NFC", part)
             if self.lower:  # letter by letter: a capital sigma has one lower-case form
                 part = part.replace("Σ", "σ").lower()
-            out += [known.get(p) or self._piece(p) for p in self.pattern.findall(part)]
-        return b"".join(out)
+            for found in self.pattern.finditer(part):
+                piece = found[0]
+                out += known.get(piece) or self._piece(piece)
+        return bytes(out)
 
     def decode(self, ids: np.ndarray) -> str:
         """Text of token ids: bytes run through an incremental UTF-8 decoder, a bounded number at a time."""
