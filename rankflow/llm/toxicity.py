@@ -1,7 +1,7 @@
 """Toxicity of texts whose offensive words may be disguised.
 
 Disguises are undone first: digits and signs that stand for letters, letters
-set apart by spaces, and letters repeated for effect.  Each suspicious stretch
+set apart by spaces, dots, hyphens or underscores, and letters repeated for effect.  Each suspicious stretch
 becomes a lattice of possible readings, and the likeliest path under a letter
 model of the whole corpus is taken as what was meant.  The restored words
 then join the plain ones, and the document is judged by the words and word
@@ -10,6 +10,7 @@ beginnings that mark toxic documents.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -39,6 +40,14 @@ LETTER = np.zeros(256, bool)
 LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 SIGNS = np.zeros(256, bool)
 SIGNS[[ord(c) for c in READINGS]] = True
+#: Signs that stand for letters also where two of them end a word.
+PAIRED = np.zeros(256, bool)
+PAIRED[[ord(c) for c in "$@0123456789"]] = True
+GAPS = np.zeros(256, bool)
+GAPS[[ord(c) for c in ".-_"]] = True
+#: At least three single letters or signs with dots, hyphens or underscores between them.
+ONE = rb"(?:[A-Za-z" + re.escape("".join(READINGS)).encode() + rb"]|[\xC0-\xFF][\x80-\xBF]+)"
+SPELT = re.compile(rb"(?<![A-Za-z0-9\x80-\xFF])" + ONE + rb"(?:[._-]+" + ONE + rb"){2,}(?![A-Za-z0-9\x80-\xFF])")
 
 
 def letter_codes() -> np.ndarray:
@@ -135,12 +144,15 @@ def suspicious(data: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int, int
     letter, sign = LETTER[data], SIGNS[data]
     before, after = np.append(False, letter[:-1]), np.append(letter[1:], False)
     same_next = np.append(data[1:] == data[:-1], False)
-    marks = sign & (after | (before & ~same_next & (data != 0x21) & (data != 0x28)))
+    marks = sign & (after | (before & (~same_next | PAIRED[data]) & (data != 0x21) & (data != 0x28)))
     triple = np.zeros(len(data), bool)
     triple[2:] = letter[2:] & (data[2:] == data[1:-1]) & (data[2:] == data[:-2])
     seen = np.append(0, np.cumsum(marks | triple))
     letters = np.append(0, np.cumsum(letter))
     flagged = (seen[ends] > seen[starts]) & (letters[ends] > letters[starts])
+    gaps = np.append(0, np.cumsum(GAPS[data]))
+    for k in np.flatnonzero(~flagged & (gaps[ends] - gaps[starts] >= 2) & (letters[ends] > letters[starts])):
+        flagged[k] = SPELT.search(data[starts[k] : ends[k]].tobytes()) is not None
     single = (ends - starts == 1) & (letter | sign)[starts]
     single |= (ends - starts == 2) & (data[starts] >= 0xC3)
     row = np.searchsorted(first, np.arange(len(starts)), side="right") - 1
