@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankflow.llm import bpe, decontaminate, exact_dedup, ngram_jaccard, quality, secrets, token_counts, toxicity, warc
+from rankflow.llm import bpe, decontaminate, exact_dedup, mixing, ngram_jaccard, quality, resampling, secrets, token_counts, toxicity, warc
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -68,3 +68,13 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability of each document being good."""
     return quality.classify_quality(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents weighed by their likeness to the benchmark texts, and a draw of 5 % by weight."""
+    return resampling.resample(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources by weight takes."""
+    return mixing.mix_sources(_table(spark, tables_dir, "documents"))
