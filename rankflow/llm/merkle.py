@@ -20,16 +20,17 @@ from rankflow.settings import new_run_dir
 FAN = 16
 LEAF_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
 
-#: ``runs``: the lowest nodes with their leaves; ``nodes``: every node but the
-#: root with its parent and the digests on either side.
+#: ``runs``: the lowest nodes with their leaves' digests; ``nodes``: every node
+#: but the root with its parent and the digests on either side.  Digests are
+#: kept as bytes here, and hashed as the text that they stand for.
 CLIMB = """
-WITH RECURSIVE climb (node, tree, leaves, folded, above) AS (
-    SELECT node, tree, leaves, folded, '' FROM {runs}
+WITH RECURSIVE climb (start, node, folded, above) AS (
+    SELECT node, node, folded, X'' FROM {runs}
     UNION ALL
-    SELECT n.parent, c.tree, c.leaves, transform(c.folded, f -> sha2(concat(n.before, f, n.after), 256)), concat(c.above, n.before, n.after)
+    SELECT c.start, n.parent, transform(c.folded, f -> unhex(sha2(lower(hex(concat(n.before, f, n.after))), 256))), concat(c.above, n.before, n.after)
     FROM climb AS c JOIN {nodes} AS n ON c.node = n.node
 )
-SELECT tree, leaves, folded, above FROM climb WHERE node = {root}
+SELECT start, folded, above FROM climb WHERE node = {root}
 """
 
 
@@ -60,12 +61,12 @@ def _build_levels(lowest: DataFrame, name: str, folder: str) -> tuple[DataFrame,
         runs = level.where("places > 1").groupBy("tree", F.expr(f"place div {FAN}").alias("place"), F.expr(f"(places + {FAN - 1}) div {FAN}").alias("places")).agg(child.alias("children"))
         node = F.concat_ws("/", F.lit(name), "tree", F.lit(height), "place")
         level = saved(runs.withColumns({"node": node, "digest": F.sha2(F.array_join("children.digest", ""), 256)}), f"{folder}/{height}")
-        beside = F.transform("children", lambda x, k: F.struct(x["node"].alias("node"), _before("children.digest", k).alias("before"), _after("children.digest", k).alias("after")))
+        beside = F.transform("children", lambda x, k: F.struct(x["node"].alias("node"), F.unhex(_before("children.digest", k)).alias("before"), F.unhex(_after("children.digest", k)).alias("after")))
         linked = level.select(F.col("node").alias("parent"), F.explode(beside).alias("n")).select("n.node", "parent", "n.before", "n.after")
         nodes = linked if nodes is None else nodes.union(linked)
         roots = roots.union(level.where("places = 1").select("tree", "node", "digest"))
     if nodes is None:
-        nodes = lowest.limit(0).select("node", F.col("node").alias("parent"), F.lit("").alias("before"), F.lit("").alias("after"))
+        nodes = lowest.limit(0).select("node", F.col("node").alias("parent"), F.unhex(F.lit("")).alias("before"), F.unhex(F.lit("")).alias("after"))
     return nodes, saved(roots, f"{folder}/roots")
 
 
@@ -114,9 +115,11 @@ def prove_rows(docs: DataFrame, tampered: Column | None = None, id_col: str = "d
         top = {"node": "", "digest": ""}
     nodes = saved(nodes.union(above), f"{folder}/nodes")
 
-    folded = F.transform("leaves", lambda x, k: F.when(F.col("alone"), x["now"]).otherwise(F.sha2(F.concat(_before("leaves.leaf", k), x["now"], _after("leaves.leaf", k)), 256)))
-    climb = spark.sql(CLIMB, runs=runs.select("node", "tree", "leaves", folded.alias("folded")), nodes=nodes, root=top["node"])
+    folded = F.transform("leaves", lambda x, k: F.unhex(F.when(F.col("alone"), x["now"]).otherwise(F.sha2(F.concat(_before("leaves.leaf", k), x["now"], _after("leaves.leaf", k)), 256))))
+    climb = spark.sql(CLIMB, runs=runs.select("node", folded.alias("folded")), nodes=nodes, root=top["node"])
     climbed = _without_row_limit(spark, climb, f"{folder}/climbed")
-    proofs = F.transform("leaves", lambda x, k: F.struct(x["id"].alias("id"), x["leaf"].alias("leaf"), F.sha2(F.concat(_before("leaves.leaf", k), _after("leaves.leaf", k), "above"), 256).alias("proof_sha256"), F.get("folded", k).alias("folded_root")))
-    rows = climbed.join(subroots.select("tree", F.col("digest").alias("subroot")), "tree").select("subroot", F.explode(proofs).alias("p"))
+    siblings = lambda k: F.concat(_before("leaves.leaf", k), _after("leaves.leaf", k), F.lower(F.hex("above")))
+    proofs = F.transform("leaves", lambda x, k: F.struct(x["id"].alias("id"), x["leaf"].alias("leaf"), F.sha2(siblings(k), 256).alias("proof_sha256"), F.lower(F.hex(F.get("folded", k))).alias("folded_root")))
+    leaves = runs.join(climbed, F.col("node") == F.col("start")).select("tree", F.explode(proofs).alias("p"))
+    rows = leaves.join(subroots.select("tree", F.col("digest").alias("subroot")), "tree")
     return rows.select(F.col("p.id").alias(id_col), "p.leaf", "subroot", F.lit(top["digest"]).alias("root"), "p.proof_sha256", "p.folded_root", (F.col("p.folded_root") == top["digest"]).alias("verified"))
