@@ -5,16 +5,21 @@ threshold; documents that links connect form a group.
 
 Candidates come from partition signatures.  Similar sets of at most N n-grams
 differ in at most k = 2N(1-t)/(1+t) of them.  The hash range of the n-grams is
-cut into somewhat more than k partitions, so some partitions must hold exactly
-the same n-grams in both sets; each partition with enough n-grams in it gives
-one signature.  The number of partitions depends on a band of set sizes, and
-a set also takes part in the next band when a partner there could be similar.
-The few sets that fill too few partitions for that argument are matched by
-their rarest n-grams.
-
-Signatures held by many sets are not expanded into all pairs: their members
-are first compared with one central member, and then only with members that
-the links found so far do not connect.  Every link is decided on the full
+cut into partitions, three to a block, and each block gives a signature for
+every subset of two partitions.  With more than k/2 blocks some block has at
+most one difference, so similar sets share the signature that leaves out the
+partition with it.  Large sets, whose partitions are many, use each partition
+by itself.  The number of partitions depends on a band of set sizes; a set
+also signs the bands of its larger partners.  The few sets that fill too few
+partitions for that argument are matched by their rarest n-grams.
+
+Because similar sets share all signatures but a bounded number, each set only
+needs its rarest ones, that bound and one more.  Sets with too many signatures
+of their own drop out, and so do most that merely share a common passage.
+
+Signatures that many sets still share are not expanded into all pairs: their
+members are first compared with one central member, and then only with members
+that the links found so far do not connect.  Every link is decided on the full
 n-gram sets.
 """
 
@@ -22,6 +27,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,26 +41,36 @@ from rankflow.settings import new_run_dir
 
 #: Ratio of the largest to the smallest set size of a band.
 BAND = 1.75
-#: Sets up to this size may use partitions with a single n-gram.
+#: Partitions of a block; a signature covers all of them but one.
+BLOCK = 3
+#: Larger sets use each partition by itself, which takes two thirds of the signatures.
+BLOCKS_UP_TO = 300
+#: Sets up to this size may use signatures of a single n-gram.
 SMALL = 40
 #: A signature with more sets than this is compared through a central member first.
 CROWD = 20
 #: Words of 64 bits in a set's parity sketch.
 SKETCH = 8
-#: Bits of the filter that picks the sets to compare in full (4 MB).
-FILTER_BITS = 25
+#: Bits for each value of a filter, and bits of the largest filter (32 MB); a full one lets more through.
+VALUE_BITS, MOST_BITS = 16, 1 << 28
+#: Sets that a task remembers so that it signs copies once.
+REMEMBERED = 1_000_000
 
 
-def _fill(least: int, similar: float) -> float:
-    """Mean n-grams a partition may hold so that enough partitions have ``least`` of them."""
+@lru_cache(maxsize=64)
+def _block_fill(block: int, least: int, similar: float) -> float | None:
+    """Most n-grams a block may hold on average so that similar sets share a signature of ``least`` n-grams."""
     differing = 2 * (1 - similar) / (1 + similar)
-    mean = 8.0
-    while mean > 0.5:
-        enough = 1 - math.exp(-mean) * (1 if least == 1 else 1 + mean)
-        if enough / mean >= 1.13 * differing:
-            return mean
-        mean -= 0.05
-    return mean
+    for tenths in range(240, 4, -1):
+        fits = True
+        for mean in (tenths / 10, tenths / 10 / BAND):  # the largest and the smallest sets of a band
+            held = mean if block == 1 else mean * (block - 1) / block
+            enough = block * (1 - math.exp(-held) * (1 if least == 1 else 1 + held))
+            spoiled = differing * mean if block == 1 else min((block - 1) * differing * mean, 1 + differing * mean)
+            fits &= enough >= 1.13 * spoiled
+        if fits:
+            return tenths / 10
+    return None
 
 
 def ngram_sets(data: np.ndarray, bounds: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -102,33 +118,55 @@ def set_ids(grams: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return np.where(sizes > 0, mix(_sums(mix(grams ^ np.uint64(BASE)), edges) + sizes), np.uint64(0))
 
 
-def signatures(grams: np.ndarray, edges: np.ndarray, above: int, num: int, den: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def signatures(grams: np.ndarray, edges: np.ndarray, above: int, num: int, den: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Signatures of each row in the size band ``above`` bands over its own.
 
-    Returns the signatures, where each row's begin, and whether the row fills
-    enough partitions for its similar partners to be found.
+    Returns the signatures and their rows; for each row how many more than
+    its signatures it needs to meet all partners there (below 0: how many of
+    the commonest it can do without); and whether it fills enough partitions
+    for its partners of at most its own size to be found.
     """
     sizes = np.diff(edges)
-    most = (2 * sizes * (den - num)) // (den + num)
     top = sizes * den // num
-    bands = np.arange(1, 60)
-    tops = np.ceil(BAND ** (bands + 1)).astype(np.int64)
-    own = np.searchsorted(tops, sizes)
-    band = own if above == 0 else np.searchsorted(tops, top)
-    # A larger partner may differ where one of the row's own size may not.
-    takes = ((sizes + top) * (den - num) // (den + num) > 0) & ((band == own) if above == 0 else (band > own))
-    small = tops[band] <= SMALL
-    parts = np.maximum(1, np.ceil(tops[band] / np.where(small, _fill(1, num / den), _fill(2, num / den)))).astype(np.uint64)
-    row = np.repeat(np.arange(len(sizes)), sizes)
-    part = ((grams >> np.uint64(32)) * parts[row]) >> np.uint64(32)
-    opens = np.ones(len(grams), bool)
-    opens[1:] = (part[1:] != part[:-1]) | (row[1:] != row[:-1])
-    at = np.flatnonzero(opens)
-    ends = np.append(at, len(grams))
-    enough = (np.diff(ends) >= np.where(small, 1, 2)[row[at]]) & takes[row[at]]
-    value = mix(_sums(mix(grams), ends) + part[at] * np.uint64(BASE) + band[row[at]].astype(np.uint64) * np.uint64(0xD1B54A32D192ED03))
-    filled = np.bincount(row[at][enough], minlength=len(sizes))
-    return value[enough], np.concatenate([[0], np.cumsum(filled)]), (filled > most) | (most == 0)
+    # Most n-grams in which the row can differ from a partner of its own size, and from its largest.
+    most, most_up = ((sizes + other) * (den - num) // (den + num) for other in (sizes, top))
+    tops = np.ceil(BAND ** np.arange(2, 62)).astype(np.int64)
+    band = np.searchsorted(tops, sizes) + above
+    takes = (most_up > 0) & (band <= np.searchsorted(tops, top))
+    spare, found = np.zeros(len(sizes), np.int64), most == 0
+    values, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for block in (BLOCK, 1):
+        for least in (1, 2):
+            fill = _block_fill(block, least, num / den)
+            # Where two n-grams are too many to ask for, one has to do.
+            single = (tops <= SMALL) | (_block_fill(block, 2, num / den) is None)
+            here = takes & ((tops <= BLOCKS_UP_TO)[band] == (block > 1)) & (single[band] == (least == 1))
+            rows = np.flatnonzero(here)
+            if not len(rows):
+                continue
+            blocks = np.ceil(tops[band[rows]] / (fill or 0.5)).astype(np.int64)
+            first = np.concatenate([[0], np.cumsum(blocks * block)])
+            own = grams[np.repeat(here, sizes)]
+            row = np.repeat(np.arange(len(rows)), sizes[rows])
+            part = ((own >> np.uint64(32)) * (blocks * block)[row].astype(np.uint64)) >> np.uint64(32)
+            held = np.bincount(first[row] + part.astype(np.int64), minlength=first[-1])
+            sums = _sums(mix(own), np.concatenate([[0], np.cumsum(held)])).reshape(-1, block)
+            held = held.reshape(-1, block)
+            if block > 1:
+                held, sums = held.sum(1, keepdims=True) - held, sums.sum(1, keepdims=True, dtype=np.uint64) - sums
+            owner = np.repeat(np.arange(len(rows)), blocks)
+            place = np.arange(first[-1]).reshape(-1, block) - first[owner][:, None]
+            marked = sums + place.astype(np.uint64) * np.uint64(BASE) + (band[rows][owner].astype(np.uint64) * np.uint64(0xD1B54A32D192ED03))[:, None]
+            enough = held >= least
+            filled = np.bincount(owner, enough.sum(1), len(rows)).astype(np.int64)
+            touched = np.bincount(owner, enough.any(1), len(rows)).astype(np.int64)
+            # A difference spoils the signatures that cover its partition; a block has no more than it has partitions.
+            spoiled = lambda k: k if block == 1 else np.minimum((block - 1) * k, touched + k)
+            spare[rows] = spoiled(most_up[rows]) + 1 - filled
+            found[rows] |= filled > spoiled(most[rows])
+            values.append(mix(marked[enough]))
+            owners.append(rows[np.repeat(owner, block).reshape(-1, block)[enough]])
+    return np.concatenate(values), np.concatenate(owners), spare, found
 
 
 def parity_sketch(grams: np.ndarray, edges: np.ndarray) -> np.ndarray:
@@ -177,31 +215,64 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = texts.schema["id"].dataType
 
-    def sign(batches):
+    # Bands in which a set can have larger partners; where sets are small, bands are uneven.
+    levels = range(int(math.log(den / num) / math.log(BAND)) + 3)
+
+    def describe(batches):
         for ids, grams, edges in _slices(batches, words):
-            own, own_at, found = signatures(grams, edges, 0, num, den)
-            guest, guest_at, _ = signatures(grams, edges, 1, num, den)
-            sketch = parity_sketch(grams, edges)
+            sides = [signatures(grams, edges, above, num, den) for above in levels]
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(set_ids(grams, edges).view(np.int64)), pa.array(np.diff(edges)), _rows_of(grams, edges, ~found), _lists(sketch, np.arange(len(edges)) * SKETCH), _lists(own, own_at), _lists(guest, guest_at)],
-                names=["id", "node", "n", "rest", "sketch", "own", "guest"],
+                [ids, pa.array(set_ids(grams, edges).view(np.int64)), pa.array(np.diff(edges)), _rows_of(grams, edges, ~sides[0][3]), _lists(parity_sketch(grams, edges), np.arange(len(edges)) * SKETCH), _lists(np.stack([s[2] for s in sides], 1).ravel(), np.arange(len(edges)) * len(levels))],
+                names=["id", "node", "n", "rest", "sketch", "spare"],
             )
 
+    def signed(batches):
+        """Signatures with set and level; a task signs equal sets once."""
+        seen: set[int] = set()
+        for _, grams, edges in _slices(batches, words):
+            nodes = set_ids(grams, edges)
+            fresh = np.zeros(len(nodes), bool)
+            for row, node in enumerate(nodes.tolist()):
+                if node not in seen:
+                    fresh[row] = True
+                    seen.add(node)
+            if len(seen) > REMEMBERED:
+                seen.clear()
+            sizes = np.diff(edges)
+            grams, edges, nodes = grams[np.repeat(fresh, sizes)], np.concatenate([[0], np.cumsum(sizes[fresh])]), nodes[fresh]
+            for above in levels:
+                values, rows, *_ = signatures(grams, edges, above, num, den)
+                if len(values):
+                    yield values.view(np.int64), nodes[rows].view(np.int64), above
+
+    def count(batches):
+        for values, _, _ in signed(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(values)], names=["sig"])
+
+    def hold(batches):
+        for values, nodes, above in signed(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(nodes), pa.array(np.full(len(values), above, np.int32))], names=["sig", "node", "above"])
+
     longs = T.ArrayType(T.LongType())
-    schema = T.StructType([T.StructField("id", id_type), T.StructField("node", T.LongType()), T.StructField("n", T.LongType()), T.StructField("rest", longs), T.StructField("sketch", longs), T.StructField("own", longs), T.StructField("guest", longs)])
-    signed = saved(texts.mapInArrow(sign, schema), f"{folder}/signed")
+    schema = T.StructType([T.StructField("id", id_type), T.StructField("node", T.LongType()), T.StructField("n", T.LongType()), T.StructField("rest", longs), T.StructField("sketch", longs), T.StructField("spare", longs)])
+    described = saved(texts.mapInArrow(describe, schema), f"{folder}/described")
 
     # Signatures that at least two different sets share, with their members.
-    flat = signed.select(F.explode(F.concat("own", "guest")).alias("sig"), "node")
-    shared = flat.groupBy("sig").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo <> hi").select("sig")
-    members = saved(flat.join(shared, "sig", "left_semi").distinct(), f"{folder}/members")
-    sizes = members.groupBy("sig").agg(F.count("*").alias("sets"))
-    crowded = saved(members.join(sizes.where(f"sets > {CROWD}"), "sig").select("sig", "node"), f"{folder}/crowded")
-    quiet = members.join(sizes.where(f"sets <= {CROWD}"), "sig").select("sig", "node")
-
-    candidates = members.select("node").distinct()
-    nodes = signed.select("node", "n", "rest", "sketch").join(candidates, "node", "left_semi").groupBy("node").agg(F.first("n").alias("n"), F.first("sketch").alias("sketch"))
-    nodes = saved(nodes, f"{folder}/nodes")
+    only = texts.select("id", "text")
+    repeated = only.mapInArrow(count, "sig long").groupBy("sig").agg(F.count("*").alias("times")).where("times > 1").select("sig")
+    members = saved(only.mapInArrow(hold, "sig long, node long, above int").join(repeated, "sig", "left_semi").distinct(), f"{folder}/members")
+    held = members.groupBy("sig").agg(F.count("*").alias("sets")).where("sets > 1")
+    shared = members.join(held, "sig").groupBy("node", "above").agg(F.sort_array(F.collect_list(F.struct("sets", "sig"))).alias("shared"))
+    nodes = saved(described.select("node", "n", "sketch", "spare").join(shared.select("node").distinct(), "node", "left_semi").groupBy("node").agg(*(F.first(c).alias(c) for c in ("n", "sketch", "spare"))), f"{folder}/nodes")
+    # The rarest signatures are enough.  A set that needs none of those it shares has no partner.
+    needed = F.least(F.size("shared"), F.size("shared") + F.get("spare", F.col("above"))).cast("int")
+    rarest = shared.join(nodes.select("node", "n", "spare"), "node").withColumn("needed", needed).where("needed > 0")
+    # The central member of a signature shares the most: few of its n-grams are its own.
+    rarest = rarest.select("node", (F.size("shared") / F.col("n")).alias("standing"), F.explode(F.slice("shared", F.lit(1), F.col("needed"))).alias("s"))
+    rarest = saved(rarest.select("s.sig", "node", "standing"), f"{folder}/rarest")
+    sizes = rarest.groupBy("sig").agg(F.count("*").alias("sets"))
+    crowded = saved(rarest.join(sizes.where(f"sets > {CROWD}"), "sig").select("sig", "node", "standing"), f"{folder}/crowded")
+    quiet = rarest.join(sizes.where(f"sets > 1 and sets <= {CROWD}"), "sig").select("sig", "node")
 
     def close(x: str, y: str):
         """Whether sizes and sketches allow the two sets to be similar."""
@@ -213,9 +284,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         return pairs.join(nodes.alias("a"), F.col("x") == F.col("a.node")).join(nodes.alias("b"), F.col("y") == F.col("b.node")).where(close("a", "b")).select("x", "y")
 
     pairs = quiet.alias("p").join(quiet.alias("q"), (F.col("p.sig") == F.col("q.sig")) & (F.col("p.node") < F.col("q.node"))).select(F.col("p.node").alias("x"), F.col("q.node").alias("y")).distinct()
-    # The central member shares the most signatures: few of its n-grams are its own.
-    standing = crowded.groupBy("node").agg(F.count("*").alias("held")).join(nodes.select("node", "n"), "node").select("node", (F.col("held") / F.col("n")).alias("standing"))
-    centre = crowded.join(standing, "node").groupBy("sig").agg(F.max(F.struct("standing", "node"))["node"].alias("y"))
+    centre = crowded.groupBy("sig").agg(F.max(F.struct("standing", "node"))["node"].alias("y"))
     hubs = crowded.join(centre, "sig").where("node <> y").select(F.least("node", "y").alias("x"), F.greatest("node", "y").alias("y")).distinct()
     first_pairs = saved(likely(pairs.union(hubs).distinct()), f"{folder}/pairs")
 
@@ -228,10 +297,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     links = saved(linked(first_pairs, sets), f"{folder}/links")
     groups = connected_components(spark, links)
-    placed = saved(
-        crowded.join(nodes, "node").join(groups, "node", "left").select("sig", "node", "n", "sketch", F.coalesce("component", "node").alias("component")),
-        f"{folder}/placed",
-    )
+    sides = crowded.groupBy("node").agg(F.collect_list("sig").alias("sigs")).join(nodes.select("node", "n", "sketch"), "node").join(groups, "node", "left")
+    placed = saved(sides.select(F.explode("sigs").alias("sig"), "node", "n", "sketch", F.coalesce("component", "node").alias("component")), f"{folder}/placed")
     # Of two members in different groups, at least one is outside the signature's largest group.
     parts = placed.groupBy("sig", "component").agg(F.count("*").alias("held"))
     split = parts.groupBy("sig").agg(F.max(F.struct("held", "component"))["component"].alias("largest"), F.count("*").alias("parts")).where("parts > 1")
@@ -243,7 +310,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .distinct()
     )
     more = linked(across, sets)
-    rest = signed.where("size(rest) > 0").groupBy("node").agg(F.first("rest").alias("grams"))
+    rest = described.where("size(rest) > 0").groupBy("node").agg(F.first("rest").alias("grams"))
     missed = saved(_pairs_by_ngram(texts, saved(rest, f"{folder}/rest"), groups, words, num, den), f"{folder}/missed")
     if not missed.isEmpty():
         more = more.union(linked(missed, saved(_full_sets(texts, missed.select(F.explode(F.array("x", "y")).alias("node")).distinct(), words), f"{folder}/missed-sets")))
@@ -251,7 +318,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     if not more.isEmpty():
         groups = connected_components(spark, groups.select(F.col("node").alias("x"), F.col("component").alias("y")).union(more))
 
-    light = signed.select("id", "node", F.col("n").alias("n_shingles"))
+    light = described.select("id", "node", F.col("n").alias("n_shingles"))
     grouped = light.where("n_shingles > 0").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = grouped.groupBy("component").agg(F.min("id").alias("component_id"))
     out = grouped.join(names, "component").select("id", "n_shingles", "component_id").union(light.where("n_shingles = 0").select("id", "n_shingles", "id"))
@@ -259,16 +326,16 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def _filter_of(values: DataFrame) -> np.ndarray:
-    """A filter of fixed size that lets all ``values`` (one long column) through, and few others."""
-    mask = (1 << FILTER_BITS) - 1
-    place = values.toDF("v").groupBy(F.expr(f"shiftright(v & {mask}L, 6)").alias("w")).agg(F.expr("bit_or(shiftleft(1L, cast(v & 63L as int)))").alias("bits")).toArrow()
-    bits = np.zeros((mask + 1) // 64, np.uint64)
+    """A filter that lets all ``values`` (one long column) through, and few others; its size follows their number up to a bound."""
+    size = min(MOST_BITS, 1 << max(16, (VALUE_BITS * values.count()).bit_length()))
+    place = values.toDF("v").groupBy(F.expr(f"shiftright(v & {size - 1}L, 6)").alias("w")).agg(F.expr("bit_or(shiftleft(1L, cast(v & 63L as int)))").alias("bits")).toArrow()
+    bits = np.zeros(size // 64, np.uint64)
     bits[place["w"].to_numpy()] = place["bits"].to_numpy().view(np.uint64)
     return bits
 
 
 def _passes(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
-    at = values & np.uint64((1 << FILTER_BITS) - 1)
+    at = values & np.uint64(64 * len(bits) - 1)
     return ((bits[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63))) & np.uint64(1)).astype(bool)
 
 
