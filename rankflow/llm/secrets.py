@@ -36,8 +36,10 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
 #: One name and what it is set to: a quoted literal, a reference, or a bare value.
+#: A run of name characters is read once, from its start, so that a line takes
+#: time in proportion to its length.
 PAIR = re.compile(
-    r"""(?P<name>[A-Za-z_$][\w$.-]*)["'\]]?\s{0,8}(?::[ \t]*[A-Za-z_][\w.\[\]]*[ \t]*=|:=|=>|=(?!=)|:)[ \t]*
+    r"""(?<![\w$.-])[\d.-]*+(?P<name>[A-Za-z_$][\w$.-]*+)["'\]]?\s{0,8}(?::[ \t]*[A-Za-z_][\w.\[\]]*[ \t]*=|:=|=>|=(?!=)|:)[ \t]*
         (?:(?P<prefix>[A-Za-z]{0,2})(?P<quote>["'`])(?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n])*)(?P=quote)
           |\$?\{?(?P<bare>[A-Za-z0-9_$.+/=@!%^&*~-]+)\}?)""",
     re.ASCII | re.VERBOSE,
@@ -124,7 +126,9 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """One row per row of ``docs``: id and ``secrets``, an array of (kind, start, end).
 
     Offsets count code points and ends are exclusive.  Null and empty texts
-    have no secrets.  Other columns are ignored.
+    have no secrets, and an empty table gives an empty result.  Long texts and
+    lines are read whole, in time in proportion to their length.  Other columns
+    are ignored.
     """
     spans = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
