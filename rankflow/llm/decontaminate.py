@@ -4,7 +4,7 @@ An item of m characters with at most e edits still shares m - q + 1 - eq
 character q-grams with its copy, all near one diagonal of the alignment.  So
 shared q-grams are counted in overlapping bands of diagonals, bands with too
 few are dropped, and the rest is decided by an alignment that never leaves its
-band.  Letters and digits count, in lower case; signs and white space between
+band.  Items of a few characters match exactly, as whole words.  Letters and digits count, in lower case; signs and white space between
 words count as one space.
 """
 
@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rankflow.llm.bytetext import BASE, byte_values, lower_table, row_slices, text_buffer
+from rankflow.llm.bytetext import BASE, byte_values, lower_table, row_slices, span_hashes, text_buffer
 
-#: Characters of a q-gram.
-Q = 12
+#: Lengths of items and the q-grams that find them with all edits allowed to that length.
+SHORTEST, MIDDLE = 12, 36
+SHORT_Q, LONG_Q = 8, 12
 #: Edits allowed, as a share of an item's length.
 EDITS = 0.06
 #: Bytes of benchmark text that are searched for in one pass over the documents.
@@ -51,35 +52,34 @@ def normalise(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
     return plain[at], np.searchsorted(at, bounds), at
 
 
-def qgrams(data: np.ndarray) -> np.ndarray:
-    """A hash of the 12 bytes from each place on."""
-    if len(data) < Q:
+def qgrams(data: np.ndarray, q: int) -> np.ndarray:
+    """A hash of the ``q`` bytes (8 or 12) from each place on."""
+    if len(data) < q:
         return np.zeros(0, np.uint64)
     base = lambda n: np.uint64(pow(BASE, n, 1 << 64))
     one = byte_values()[data]
     two = one[:-1] * base(1) + one[1:]
     four = two[:-2] * base(2) + two[2:]
-    eight = four[:-4] * base(4) + four[4:]
-    return (eight[:-4] * base(4) + four[8:]) * np.uint64(0xC4CEB9FE1A85EC53)
+    out = four[:-4] * base(4) + four[4:]
+    if q == LONG_Q:
+        out = out[:-4] * base(4) + four[8:]
+    return out * np.uint64(0xC4CEB9FE1A85EC53)
 
 
-class ItemBlock:
-    """A bounded number of benchmark items, indexed by their q-grams."""
+class GramIndex:
+    """Items that q-grams of one length can find."""
 
-    def __init__(self, items: list[tuple[int | None, str]]):
-        data, bounds = text_buffer(pa.array([t for _, t in items], pa.string()))
-        plain, edges, _ = normalise(data, bounds)
-        texts = [plain[a:b].tobytes().strip() for a, b in zip(edges, edges[1:])]
-        used = [k for k, t in enumerate(texts) if len(t) >= Q]
-        self.ids = [items[k][0] for k in used]
-        self.texts = [np.frombuffer(texts[k], np.uint8) for k in used]
+    def __init__(self, items: list[tuple[int, bytes]], q: int):
+        self.q = q
+        self.numbers = [k for k, _ in items]
+        self.texts = [np.frombuffer(t, np.uint8) for _, t in items]
         size = np.array([len(t) for t in self.texts], np.int64)
-        self.edits = np.minimum((size * EDITS).astype(np.int64), (size - Q) // Q)
-        self.shared = size - Q + 1 - self.edits * Q
-        grams = [qgrams(t) for t in self.texts]
+        self.edits = (size * EDITS).astype(np.int64)
+        self.shared = size - q + 1 - self.edits * q
+        grams = [qgrams(t, q) for t in self.texts]
         flat = np.concatenate([np.zeros(0, np.uint64), *grams])
         order = np.argsort(flat, kind="stable")
-        self.item = np.repeat(np.arange(len(used)), [len(g) for g in grams])[order]
+        self.item = np.repeat(np.arange(len(items)), [len(g) for g in grams])[order]
         self.offset = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(g)) for g in grams)])[order]
         self.grams, self.first = np.unique(flat[order], return_index=True)
         self.last = np.append(self.first[1:], len(flat))
@@ -88,11 +88,11 @@ class ItemBlock:
 
     def bands(self, data: np.ndarray, edges: np.ndarray) -> np.ndarray:
         """Row, item and lowest start of each band of diagonals with enough shared q-grams."""
-        hashes = qgrams(data)
+        hashes = qgrams(data, self.q)
         place = np.flatnonzero(self.filter[(hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)])
         at = np.searchsorted(self.grams, hashes[place]).clip(0, max(0, len(self.grams) - 1))
         row = np.searchsorted(edges, place, side="right") - 1
-        true = (self.grams[at] == hashes[place]) & (place + Q <= edges[row + 1]) if len(self.grams) else np.zeros(len(place), bool)
+        true = (self.grams[at] == hashes[place]) & (place + self.q <= edges[row + 1]) if len(self.grams) else np.zeros(len(place), bool)
         place, at, row = place[true], at[true], row[true]
         if not len(place):
             return np.zeros((0, 3), np.int64)
@@ -127,35 +127,85 @@ class ItemBlock:
             if found and ((row, item) not in best or found[0] < best[row, item][0]):
                 best[row, item] = found[0], begin + found[1], begin + found[2]
         for (row, item), (edits, start, end) in best.items():
-            yield row, item, start, end, edits
+            yield row, self.numbers[item], start, end, edits
+
+
+class ItemBlock:
+    """A bounded number of benchmark items, ready to be searched for."""
+
+    def __init__(self, items: list[tuple[int | None, str]]):
+        data, bounds = text_buffer(pa.array([t for _, t in items], pa.string()))
+        plain, edges, _ = normalise(data, bounds)
+        texts = [(k, plain[a:b].tobytes().strip()) for k, (a, b) in enumerate(zip(edges, edges[1:]))]
+        self.ids = [i for i, _ in items]
+        middle = [x for x in texts if SHORTEST <= len(x[1]) < MIDDLE]
+        long = [x for x in texts if len(x[1]) >= MIDDLE]
+        self.indexes = [GramIndex(found, q) for found, q in ((middle, SHORT_Q), (long, LONG_Q)) if found]
+        self.short: dict[int, dict[bytes, list[int]]] = {}
+        for k, text in texts:
+            if 0 < len(text) < SHORTEST:
+                self.short.setdefault(len(text), {}).setdefault(text, []).append(k)
+
+    def _words(self, data: np.ndarray, edges: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+        """The first place of each short item in each row, as whole words."""
+        space = np.append(data == 0x20, True)
+        ends_row = np.zeros(len(data) + 1, bool)
+        ends_row[edges] = True
+        starts = np.flatnonzero(~space[:-1] & (np.append(True, space[:-2]) | ends_row[:-1]))
+        row = np.searchsorted(edges, starts, side="right") - 1
+        for size, items in self.short.items():
+            fits = starts + size <= edges[row + 1]
+            at, of = starts[fits], row[fits]
+            whole = space[at + size] | ends_row[at + size]
+            at, of = at[whole], of[whole]
+            wanted = np.frombuffer(b"".join(items), np.uint8)
+            known = span_hashes(wanted, np.arange(0, len(wanted), size), np.arange(size, len(wanted) + 1, size))
+            seen = set()
+            for k in np.flatnonzero(np.isin(span_hashes(data, at, at + size), known)).tolist():
+                text = data[at[k] : at[k] + size].tobytes()
+                if text in items and (of[k], text) not in seen:
+                    seen.add((of[k], text))
+                    for item in items[text]:
+                        yield int(of[k]), item, int(at[k]), int(at[k]) + size, 0
+
+    def search(self, data: np.ndarray, edges: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+        """Row, item, start, end and edits of the best place of each item in each row."""
+        for index in self.indexes:
+            yield from index.search(data, edges)
+        if self.short and len(data):
+            yield from self._words(data, edges)
 
 
 def align(item: np.ndarray, region: np.ndarray, most: int) -> tuple[int, int, int] | None:
     """Fewest edits, start and end of an item in a region a few edits longer, or None above ``most`` edits.
 
-    One row of the alignment per character of the item; a row spans the
-    region, which the band has cut to the item's length and some edits.
+    Only the diagonals that the region leaves open are kept: place ``d`` of a
+    row stands for the region's first ``row + d - most`` characters.
     """
     whole = region.tobytes().find(item.tobytes())
     if whole >= 0:
         return 0, whole, whole + len(item)
-    places = np.arange(len(region) + 1)
-    cost, start = np.zeros(len(region) + 1, np.int64), places.copy()
-    for k, c in enumerate(item, 1):
-        step = np.empty_like(cost)
-        source = np.empty_like(start)
-        step[0], source[0] = k, 0
-        diagonal, down = cost[:-1] + (region != c), cost[1:] + 1
-        step[1:] = np.minimum(diagonal, down)
-        source[1:] = np.where(diagonal <= down, start[:-1], start[1:])
+    none = len(item) + len(region) + 1
+    places = np.arange(max(0, len(region) - len(item)) + 2 * most + 1)
+    start = places - most
+    cost = np.where((start >= 0) & (start <= len(region)), 0, none)
+    # Characters outside the region equal nothing and cost too much to use.
+    padded = np.concatenate([np.full(most, -1), region, np.full(len(places) + len(item), -1)])
+    for k, c in enumerate(item):
+        beside = padded[k : k + len(places)]
+        diagonal = cost + np.where(beside < 0, none, beside != c)
+        skipped = np.append(cost[1:], none) + 1
+        step = np.minimum(diagonal, skipped)
+        source = np.where(diagonal <= skipped, start, np.append(start[1:], 0))
         flat = step - places  # gaps to the right: a running minimum once the slope is taken out
         low = np.minimum.accumulate(flat)
         origin = np.maximum.accumulate(np.where(flat == low, places, 0))
         cost, start = low + places, source[origin]
+        cost[places + k + 1 - most > len(region)] = none
         if cost.min() > most:
             return None
     end = int(cost.argmin())
-    return int(cost[end]), int(start[end]), end
+    return int(cost[end]), int(start[end]), end + len(item) - most
 
 
 def item_blocks(benchmark: DataFrame) -> Iterator[ItemBlock]:
@@ -176,9 +226,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
 
     Returns the document's id, ``item_id``, ``start`` and ``end`` of the best
     match in code points, and its ``edits``.  An item matches with edits up to
-    6 % of its length.  Items with fewer than 12 letters and spaces cannot be
-    told from chance and never match, nor do null texts.  Repeated rows are
-    each reported.  Other columns are ignored; without documents or items the
+    6 % of its length; one with fewer than 12 letters and spaces only as whole
+    words, which may well occur by chance.  Items without letters or digits
+    and null texts never match.  Repeated rows are each reported.  Other columns are ignored; without documents or items the
     result is empty.
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

@@ -9,6 +9,7 @@ place.
 from __future__ import annotations
 
 import base64
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -22,6 +23,8 @@ from rankflow.llm.bytetext import row_slices, text_buffer
 
 #: How byte-level vocabularies of this kind cut a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space in runs so long that the encoder's pattern matcher gives up on them.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 #: Which section gets a token that reaches over a boundary.
 RULES = ("first", "last", "most")
 
@@ -36,6 +39,21 @@ def _encoder(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("sections", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), lengths
 
 
+def encode_whole(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """Tokens of a text of any kind, long runs of white space included.
+
+    The pattern cuts such a run before its last character, which belongs to
+    what follows; so the parts can be encoded apart.
+    """
+    tokens, at = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        tokens += encoding.encode_ordinary(text[at : run.start()])
+        tokens += encoding._encode_single_piece(text[run.start() : end])
+        at = end
+    return tokens + encoding.encode_ordinary(text[at:])
+
+
 def attribute(starts: np.ndarray, ends: np.ndarray, edges: np.ndarray, rule: str) -> np.ndarray:
     """The section of each token, for sections ``edges[k]:edges[k + 1]`` that cover the text.
 
@@ -62,7 +80,8 @@ def count_section_tokens(docs: DataFrame, vocabulary: str, id_col: str = "doc_id
     A section is a line with its line feed; ``section_tokens`` lists the
     tokens of each, in order, and adds up to ``n_tokens``.  ``n_crossing``
     counts tokens that reach over a boundary; ``rule`` says who gets them.
-    Null and empty texts have no sections.  ``vocabulary`` is the path of a
+    Null and empty texts have no sections, and an empty table gives an empty
+    result.  Very long texts are encoded whole.  ``vocabulary`` is the path of a
     byte-level rank file that every worker can read.  Other columns are ignored.
     """
     if rule not in RULES:
@@ -78,7 +97,7 @@ def count_section_tokens(docs: DataFrame, vocabulary: str, id_col: str = "doc_id
             for low, high in row_slices(bounds):
                 totals, sections, crossing = [], [], []
                 for row, text in zip(range(low, high), batch.column(1).slice(low, high - low).to_pylist()):
-                    ends = np.cumsum(lengths[np.array(encoding.encode_ordinary(text or ""), np.int64)])
+                    ends = np.cumsum(lengths[np.array(encode_whole(encoding, text or ""), np.int64)])
                     raw = data[bounds[row] : bounds[row + 1]]
                     edges = np.unique(np.concatenate([[0], np.flatnonzero(raw == 10) + 1, [len(raw)]]))
                     starts = np.concatenate([[0], ends[:-1]]) if len(ends) else ends

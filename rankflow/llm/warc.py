@@ -24,8 +24,10 @@ VERSION = b"WARC/1."
 MEMBER = b"\x1f\x8b\x08"
 #: Payloads shorter than this are always written in full.
 REVISIT_FROM = 1000
-#: Pages written to one archive file at most.
-FILE_PAGES = 2000
+#: Payload bytes that an archive file holds at most, unless it holds a single page.
+FILE_BYTES = 64 << 20
+#: Pages of similar size share files; each class of sizes reaches this many times further than the last.
+SIZE_STEP = 16
 #: Bytes of decompressed records passed on at a time.
 BATCH_BYTES = 8 << 20
 
@@ -37,14 +39,17 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     of at least 1000 bytes the row with the largest page_id is written in full
     and the others as revisits of it.  Rows that repeat that id are each
     written in full, as are rows whose equals have no id.  Other columns are
-    ignored, and an empty table writes archives without records.
+    ignored, and an empty table writes an archive without records.  Files hold
+    pages of similar size and at most 64 MB of them, or one larger page.
     """
     rows = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload")).withColumn("sha1", F.sha1("payload"))
     # SHA-256 beside SHA-1 tells payloads apart; only repeated ones are kept, so this is small or shuffled by key.
     same = F.sha2("payload", 256)
     repeated = rows.where(F.length("payload") >= REVISIT_FROM).groupBy(same.alias("same")).agg(F.max("page_id").alias("first_id"), F.count("*").alias("copies")).where("copies > 1").select("same", "first_id")
     repeated = saved(repeated, new_run_dir(pages.sparkSession, "repeated-payloads"))
-    placed = rows.withColumn("same", F.when(F.length("payload") >= REVISIT_FROM, same)).join(repeated, "same", "left")
+    # Payloads that are never compared get keys of their own, so that they spread over tasks.
+    alone = F.concat(F.lit("page "), F.coalesce(F.col("page_id").cast("string"), "sha1"))
+    placed = rows.withColumn("same", F.when(F.length("payload") >= REVISIT_FROM, same).otherwise(alone)).join(repeated, "same", "left")
     revisit = F.col("first_id").isNotNull() & ~F.col("first_id").eqNullSafe(F.col("page_id"))
     crlf = "\r\n"
     name = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(c.cast("string"), F.lit("none")), F.lit(">"))
@@ -67,7 +72,12 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     )
     body = F.when(revisit, F.lit("")).otherwise(F.col("payload").cast("string"))
     # The text writer ends each value with a line feed, the last byte of a record.
-    placed.select(F.concat(head, body, F.lit("\r\n\r")).alias("value")).write.option("maxRecordsPerFile", FILE_PAGES).text(folder)
+    records = placed.select(F.concat(head, body, F.lit("\r\n\r")).alias("value"), F.length("payload").alias("size"))
+    largest = rows.agg(F.max(F.length("payload"))).first()[0] or 0
+    low, high = -1, FILE_BYTES // SIZE_STEP**3
+    while low < largest or low < 0:
+        records.where((F.col("size") > low) & (F.col("size") <= high)).select("value").write.option("maxRecordsPerFile", max(1, FILE_BYTES // max(1, high))).text(f"{folder}/up-to-{high}")
+        low, high = high, max(1, high) * SIZE_STEP
 
 
 class Record(NamedTuple):
@@ -171,7 +181,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     ``file``, ``start``, ``end``; for records ``record_type``, ``record_id``,
     ``refers_to``, ``uri``, ``declared_digest``, ``payload_bytes`` (of the full
     payload, also for revisits) and ``payload`` (null for revisits); for
-    quarantined bytes only ``gap``, the reason.  A file is read as a whole.
+    quarantined bytes only ``gap``, the reason.  A file is read as a whole, so it
+    must be smaller than 2 GB; those of ``write_archives`` are.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path", "content")
     names = ["file", "start", "end", "record_type", "record_id", "refers_to", "uri", "declared_digest", "payload_bytes", "payload", "gap"]
