@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, tables_dir), works on everything the stage
 before it kept, and returns the documents that stay; the last adds their
-tokens.  ``run`` applies them in order and writes each result to the shared
+tokens.  Columns of the documents stay as they are, whatever their names; what
+a stage adds gets a free name.  ``run`` applies them in order and writes each result to the shared
 work folder, so that a lost executor costs one stage's tasks at most.
 
 Every stage treats a null text as empty, keeps rows with equal ids apart
@@ -23,11 +24,20 @@ from rankflow.settings import new_run_dir
 LEAST_QUALITY = 0.3
 
 
+def _free(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores added until ``docs`` has no such column."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality network rejects."""
     labels = spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet")
-    scored = quality.score_quality(docs, quality.quality_network(docs, labels), score_col="_quality")
-    return scored.where(F.col("_quality") >= LEAST_QUALITY).drop("_quality")
+    score = _free(docs, "quality_score")
+    scored = quality.score_quality(docs, quality.quality_network(docs, labels), score_col=score)
+    return scored.where(F.col(score) >= LEAST_QUALITY).drop(score)
 
 
 def _digest(text: Column) -> Column:
@@ -37,14 +47,15 @@ def _digest(text: Column) -> Column:
 def _one_of_each(docs: DataFrame, digest: Column, keep: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose id and text digest are in ``keep``; of rows that share both, a single one."""
     folder = new_run_dir(docs.sparkSession, "kept-documents")
-    keep = saved(keep.toDF("_id", "_text").groupBy("_id", "_text").agg(F.count("*").alias("_rows")), f"{folder}/ids")
-    docs = docs.withColumn("_digest", digest)
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_text"))
-    out = docs.join(keep.where("_rows = 1"), same, "left_semi")
-    repeated = keep.where("_rows > 1")
+    own, key, text, rows = (_free(docs, name) for name in ("own_digest", "kept_id", "kept_digest", "kept_rows"))
+    keep = saved(keep.toDF(key, text).groupBy(key, text).agg(F.count("*").alias(rows)), f"{folder}/ids")
+    docs = docs.withColumn(own, digest)
+    same = F.col("doc_id").eqNullSafe(F.col(key)) & (F.col(own) == F.col(text))
+    out = docs.join(keep.where(F.col(rows) == 1), same, "left_semi")
+    repeated = keep.where(F.col(rows) > 1)
     if not repeated.isEmpty():
-        out = out.union(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "_digest"]))
-    return out.drop("_digest")
+        out = out.union(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", own]))
+    return out.drop(own)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -63,16 +74,21 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item, whole or slightly edited."""
-    benchmark = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")
+    """Drop documents that hold a benchmark item, whole or slightly edited.
+
+    Items of fewer than 12 characters are left out: documents hold them by chance.
+    """
+    benchmark = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet").where(F.length("text") >= decontaminate.SHORTEST)
     digest = _digest(F.col("text"))
     found = decontaminate.find_benchmark_items(docs.select(digest.alias("digest"), "text"), benchmark, id_col="digest")
-    return docs.join(found.select(F.col("digest").alias("_found")).distinct(), digest == F.col("_found"), "left_anti")
+    name = _free(docs, "found_digest")
+    return docs.join(found.select(F.col("digest").alias(name)).distinct(), digest == F.col(name), "left_anti")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Add each text's tokens (``token_ids``, little-endian unsigned 32-bit) and their number."""
-    return bpe.encode_texts(docs, vocabulary(WORD_VOCABULARY)).withColumn("n_tokens", F.expr("cast(length(token_ids) div 4 as long)"))
+    """Add each text's tokens (``token_ids``, little-endian unsigned 32-bit) and their number (``n_tokens``)."""
+    ids, number = _free(docs, "token_ids"), _free(docs, "n_tokens")
+    return bpe.encode_texts(docs, vocabulary(WORD_VOCABULARY), ids_col=ids).withColumn(number, F.expr(f"cast(length({ids}) div 4 as long)"))
 
 
 STAGES = [
