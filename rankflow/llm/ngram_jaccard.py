@@ -51,8 +51,8 @@ SMALL = 40
 CROWD = 20
 #: Words of 64 bits in a set's parity sketch.
 SKETCH = 8
-#: Bits for each value of a filter, and bits of the largest filter (32 MB); a full one lets more through.
-VALUE_BITS, MOST_BITS = 16, 1 << 28
+#: Bits for each value of a filter, and bits of the smallest (4 MB) and the largest one (32 MB), which lets more through.
+VALUE_BITS, LEAST_BITS, MOST_BITS = 64, 1 << 25, 1 << 28
 #: Sets that a task remembers so that it signs copies once.
 REMEMBERED = 1_000_000
 
@@ -327,7 +327,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 def _filter_of(values: DataFrame) -> np.ndarray:
     """A filter that lets all ``values`` (one long column) through, and few others; its size follows their number up to a bound."""
-    size = min(MOST_BITS, 1 << max(16, (VALUE_BITS * values.count()).bit_length()))
+    size = min(MOST_BITS, max(LEAST_BITS, 1 << (VALUE_BITS * values.count()).bit_length()))
     place = values.toDF("v").groupBy(F.expr(f"shiftright(v & {size - 1}L, 6)").alias("w")).agg(F.expr("bit_or(shiftleft(1L, cast(v & 63L as int)))").alias("bits")).toArrow()
     bits = np.zeros(size // 64, np.uint64)
     bits[place["w"].to_numpy()] = place["bits"].to_numpy().view(np.uint64)
