@@ -27,6 +27,7 @@ from rankflow.operators.graph import LinkGraph
 from rankflow.operators.topk import top_k as best_nodes
 from rankflow.plans import jobs, reports
 from rankflow.plans.iterate import rank_until_settled as settle
+from rankflow.plans.refresh import refresh_weekly
 from rankflow.plans.requests import run_rank_requests as serve_requests
 from rankflow.plans.summary import graphs_summary
 from rankflow.sinks.text import write_graph_report as save_report
@@ -249,6 +250,11 @@ def edge_table_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return settle(link_table_graph(*_link_tables(spark, tables_dir)), DAMPING).ranks()
 
 
+def weekly_rank_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranks of the link table week by week, each week starting from the last one's."""
+    return refresh_weekly(*_link_tables(spark, tables_dir), DAMPING)
+
+
 def analyze_edge_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole run on the link table; returns the ten best pages."""
     prefix = settings.new_run_dir(spark, "edges") + "/out"
