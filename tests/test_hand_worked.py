@@ -10,9 +10,10 @@ from rankflow import settings
 from rankflow.functions.text import parse_rank, text_unsafe
 from rankflow.operators.graph import LinkGraph
 from rankflow.operators.state import pooled_adjacency
-from rankflow.operators.step import rank_contributions, rank_step
+from rankflow.operators.step import rank_contributions, rank_deltas, rank_step, unconverged_count
 from rankflow.plans.iterate import iterate, prepare, rank_until_settled, state_path
 from rankflow.plans.reports import anchor_index, best_pages_by_host, line_rank_step, rank_sources
+from rankflow.plans.requests import check_outputs
 from rankflow.plans.restart import restart_run, start_run
 from rankflow.streaming.links import land_links, link_stream
 from rankflow.streaming.merge import current_adjacency, merge_daily_batches, merge_day
@@ -62,6 +63,33 @@ def test_restart_equals_unbroken_run(spark, stop):
     assert spark.read.parquet(f"{run.run_dir}/top10").count() == 4
 
 
+def test_a_run_stopped_twice_goes_on_from_its_last_state(spark):
+    folder = settings.new_run_dir(spark, "t-restart-twice")
+    start_run(graph(spark), 0.85, folder, stop_after=1)
+    assert restart_run(spark, folder, stop_after=2)[1] == 1
+    run, after = restart_run(spark, folder)
+    whole = rank_until_settled(graph(spark), 0.85)
+    assert after == 2 and run.converged and run.last_step == whole.last_step
+    assert {r.node: r["rank"] for r in run.ranks().collect()} == pytest.approx({r.node: r["rank"] for r in whole.ranks().collect()})
+    assert restart_run(spark, folder)[1] == run.last_step
+
+
+def test_deltas_by_hand(spark):
+    """A move of exactly the tolerance counts as settled (binary fractions, so that nothing is rounded)."""
+    stepped = spark.createDataFrame([("a", 1.0, 1.0), ("b", 1.25, 1.0), ("c", 0.5, 1.0), ("d", 0.0, 0.25)], "node string, rank double, previous_rank double")
+    got = {r.node: (r.delta, r.unconverged) for r in rank_deltas(stepped, 0.25).collect()}
+    assert got == {"a": (0.0, False), "b": (0.25, False), "c": (0.5, True), "d": (0.25, False)}
+    assert unconverged_count(stepped, 0.25).first()[0] == 1 and unconverged_count(stepped, 0.2).first()[0] == 3
+    assert unconverged_count(stepped.limit(0)).first()[0] == 0
+
+
+def test_requests_with_one_output_fail_alone(spark):
+    rows = [(1, "x/", True, None), (2, "x/", True, None), (3, "x/", False, "bad damping"), (4, "y/", True, None), (5, "../z", True, None)]
+    got = {r.request_id: (r.valid, r.reason) for r in check_outputs(spark.createDataFrame(rows, "request_id long, output_prefix string, valid boolean, reason string")).collect()}
+    assert [got[k][0] for k in range(1, 6)] == [True, False, False, True, False]
+    assert got[2][1] == "output prefix is taken by an earlier request" and got[3][1] == "bad damping" and "leaves" in got[5][1]
+
+
 @pytest.mark.parametrize("text,value", [("3.5E-4", 3.5e-4), ("1.0", 1.0), (".5", 0.5), ("NaN", None), ("Infinity", None), ("1d", None), ("0x1p3", None), ("1e999", None)])
 def test_rank_text_is_a_decimal(spark, text, value):
     frame = spark.createDataFrame([(text,)], "t string").select(parse_rank(F.col("t"), F.col("t")))
