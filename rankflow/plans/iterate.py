@@ -98,6 +98,10 @@ class RankRun:
             F.lit(self.converged).alias("converged"),
         )
 
+    def ranks_by_id(self) -> DataFrame:
+        """``id, rank`` after the last step, for joins that need no names."""
+        return self.spark.read.schema(STATE_SCHEMA).parquet(state_path(self.run_dir, self.last_step)).select("id", "rank")
+
     def trace_frame(self) -> DataFrame:
         """``step, unconverged, rank_sum, dangling_rank``: one row per step run."""
         rows = [(s.step, s.unconverged, s.rank_sum, s.dangling_rank) for s in self.trace]

@@ -56,3 +56,46 @@ def line_rank_step(adjacency: DataFrame, damping: float) -> DataFrame:
         F.coalesce("declared", F.lit(0.0)).alias("previous_rank"),
         F.coalesce("neighbors", F.array().cast("array<string>")).alias("neighbors"),
     )
+
+
+def broken_links(run: RankRun, web_links: DataFrame, link_nodes: DataFrame) -> DataFrame:
+    """``src, dst, http_status, links, anchors, passed``: pages that link to a broken page.
+
+    A page is broken where its last fetch gave a status of 400 or more.
+    ``passed`` is the rank that ``src`` loses to it through these links.
+    """
+    broken = link_nodes.where(F.col("http_status") >= 400).select(F.col("node").alias("dst"), "http_status").distinct()
+    links = unique_links(web_links.select("link_id", "src", "dst", "anchor")).join(broken, "dst")
+    pairs = links.groupBy("src", "dst", "http_status").agg(F.count(F.lit(1)).alias("links"), F.array_sort(F.collect_set("anchor")).alias("anchors"))
+    ranks = run.state().select(F.col("node").alias("src"), "rank", "out_degree")
+    passed = F.lit(run.damping) * F.col("links") * F.col("rank") / F.col("out_degree")
+    return pairs.join(ranks, "src").select("src", "dst", "http_status", "links", "anchors", passed.alias("passed"))
+
+
+#: An http or https URL without white space; group 1 is its host.
+CRAWLABLE = r"^[Hh][Tt][Tt][Pp][Ss]?://([^/?# \t\n\r\f]+)([/?#][^ \t\n\r\f]*)?\z"
+
+
+def write_crawl_list(ranks: DataFrame, web_links: DataFrame, link_nodes: DataFrame, folder: str) -> DataFrame:
+    """``host, position, node, rank``: URLs never fetched, best-ranked first within each host.
+
+    The list is the table ``folder/list``, sorted by host, so that reading one
+    host opens few files.  Ranks that differ by rounding only count as equal.
+
+    Rows are dealt over tasks by their place in the order, so a host with very
+    many URLs takes several tasks; each then adds what the host has before it.
+    """
+    spark = ranks.sparkSession
+    fetched = web_links.select(F.col("src").alias("node")).union(link_nodes.where(F.col("http_status").isNotNull()).select("node")).distinct()
+    host = F.lower(F.regexp_extract("node", CRAWLABLE, 1)).alias("host")
+    urls = ranks.where(F.col("node").rlike(CRAWLABLE)).join(fetched, "node", "left_anti").select(host, "node", "rank", (-F.round("rank", 9)).alias("order"))
+    urls.repartitionByRange("host", "order", "node").withColumn("part", F.spark_partition_id()).write.parquet(f"{folder}/dealt")
+    dealt = spark.read.schema("host STRING, node STRING, rank DOUBLE, order DOUBLE, part INT").parquet(f"{folder}/dealt")
+    # One row per host and task that holds any of its URLs.
+    counts = dealt.groupBy("host", "part").agg(F.count(F.lit(1)).alias("rows"))
+    earlier = Window.partitionBy("host").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.select("host", "part", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("before"))
+    place = F.row_number().over(Window.partitionBy("host", "part").orderBy("order", "node"))
+    placed = dealt.withColumn("place", place).join(before, ["host", "part"]).select("host", (F.col("before") + F.col("place")).cast("int").alias("position"), "node", "rank")
+    placed.repartitionByRange("host", "position").sortWithinPartitions("host", "position").write.parquet(f"{folder}/list")
+    return spark.read.schema("host STRING, position INT, node STRING, rank DOUBLE").parquet(f"{folder}/list")

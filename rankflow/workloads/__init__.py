@@ -26,9 +26,12 @@ from rankflow.operators import degrees, quality, state, step
 from rankflow.operators.graph import LinkGraph
 from rankflow.operators.topk import top_k as best_nodes
 from rankflow.plans import jobs, reports
+from rankflow.plans.clicks import click_depth as depth_from
 from rankflow.plans.iterate import rank_until_settled as settle
 from rankflow.plans.refresh import refresh_weekly
+from rankflow.plans.repair import rank_repaired
 from rankflow.plans.requests import run_rank_requests as serve_requests
+from rankflow.plans.sites import self_promotion
 from rankflow.plans.summary import graphs_summary
 from rankflow.sinks.text import write_graph_report as save_report
 from rankflow.sinks.text import write_rank_state as save_state
@@ -38,6 +41,8 @@ from rankflow.sources.link_table import link_table_graph
 from rankflow.sources.text_graph import parse_adjacency, parse_rank_state, read_rank_state as scan_state
 
 DAMPING = settings.DEFAULT_DAMPING
+#: The page that readers of the crawled site start from.
+HOME_PAGE = "https://portal.example/"
 
 
 def result_sql() -> dict[str, str]:
@@ -369,3 +374,31 @@ def anchor_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rank_step_reference_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First rank step with repeated node lines kept apart."""
     return reports.line_rank_step(_adjacency(spark, tables_dir), DAMPING)
+
+
+def broken_link_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pages link to broken pages, and how much rank each loses to them."""
+    links, nodes = _link_tables(spark, tables_dir)
+    return reports.broken_links(settle(link_table_graph(links, nodes), DAMPING), links, nodes)
+
+
+def next_crawl_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """URLs that were found but never fetched, best-ranked first within each host."""
+    links, nodes = _link_tables(spark, tables_dir)
+    ranks = settle(link_table_graph(links, nodes), DAMPING).ranks()
+    return reports.write_crawl_list(ranks, links, nodes, settings.new_run_dir(spark, "crawl-list"))
+
+
+def repair_links_and_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranks after links that misspell a known page's URL were pointed at that page."""
+    return rank_repaired(*_link_tables(spark, tables_dir), DAMPING)
+
+
+def self_promoting_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each host's rank beside the rank that its own links alone would give it."""
+    return self_promotion(*_link_tables(spark, tables_dir), DAMPING)
+
+
+def click_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many clicks each page lies from the home page, and by way of which page."""
+    return depth_from(*_link_tables(spark, tables_dir), HOME_PAGE)
