@@ -18,9 +18,9 @@ Plan, per run:
    buckets (only hot nodes have more than one) and joined to the cached links;
    only the share rows move.  Contributions are summed per target with a
    map-side combine, so a target linked from everywhere costs one row per
-   task, and the same aggregate carries each node's previous state (a union
-   followed by one group-by stands in for the full outer join of the text
-   jobs).  The new state is written as a parquet table in the run folder:
+   task; the fewer partitions the links have, the more that combine saves.
+   The sums are joined to the previous state, which has every node.  Both are
+   merge joins: a state never passes through the driver.  The new state is written as a parquet table in the run folder:
    that cuts the lineage, survives lost executors, and lets a stopped run
    resume from its last complete step.  An ``Observation`` on the write
    yields the number of moved nodes, the rank sum and the rank held by
@@ -139,8 +139,12 @@ def node_table(graph: LinkGraph, folded: DataFrame, salt_rows: int) -> DataFrame
 
 
 def link_partitions(spark: SparkSession, links: int) -> int:
-    """Partitions of the cached links: the session's shuffle partitions, or more where the links need them."""
-    return max(settings.shuffle_partitions(spark), -(-links // settings.LINKS_PER_PARTITION))
+    """Partitions of the cached links: one per core, or more where the links need them.
+
+    Each partition sends one sum per target that it links to, so more of them
+    than needed only add rows to shuffle.
+    """
+    return max(settings.cores(spark), -(-links // settings.LINKS_PER_PARTITION))
 
 
 def salted_links(folded: DataFrame, nodes: DataFrame, partitions: int) -> DataFrame:
@@ -174,22 +178,14 @@ STEP_SQL = """
 WITH shares AS (
   SELECT id AS src, explode(sequence(0, nsalt - 1)) AS salt, rank / out_degree AS share
   FROM {prev} WHERE out_degree > 0),
-contributions AS (
-  SELECT l.dst AS id, s.share * l.mult AS inbound
-  FROM {links} l JOIN shares s ON l.src = s.src AND l.salt = s.salt),
-merged AS (
-  SELECT id, rank AS prev_rank, CAST(0 AS DOUBLE) AS inbound, out_degree, nsalt, declared FROM {prev}
-  UNION ALL
-  SELECT id, CAST(NULL AS DOUBLE), inbound, CAST(NULL AS BIGINT), CAST(NULL AS INT), CAST(NULL AS BOOLEAN)
-  FROM contributions)
-SELECT id,
-       coalesce(sum(inbound), CAST(0 AS DOUBLE)) * CAST({d} AS DOUBLE) + CAST({base} AS DOUBLE) AS rank,
-       coalesce(max(prev_rank), CAST(0 AS DOUBLE)) AS prev_rank,
-       coalesce(max(out_degree), CAST(0 AS BIGINT)) AS out_degree,
-       coalesce(max(nsalt), 1) AS nsalt,
-       coalesce(max(declared), false) AS declared
-FROM merged
-GROUP BY id
+received AS (
+  SELECT /*+ MERGE(s) */ l.dst AS dst, sum(s.share * l.mult) AS inbound
+  FROM {links} l JOIN shares s ON l.src = s.src AND l.salt = s.salt
+  GROUP BY l.dst)
+SELECT /*+ MERGE(r) */ p.id,
+       coalesce(r.inbound, CAST(0 AS DOUBLE)) * CAST({d} AS DOUBLE) + CAST({base} AS DOUBLE) AS rank,
+       p.rank AS prev_rank, p.out_degree, p.nsalt, p.declared
+FROM {prev} p LEFT JOIN received r ON p.id = r.dst
 """
 
 
@@ -198,8 +194,7 @@ def step_frame(prev: DataFrame, prepared: PreparedGraph, damping: float) -> Data
 
     Shares ``rank / out_degree`` are replicated to each node's salt buckets and
     joined to the cached links; contributions are summed per target with a
-    map-side combine in the same aggregate that carries each node's previous
-    state (a union and one group-by instead of a full outer join).
+    map-side combine and joined to the previous state.
     """
     spark = prev.sparkSession
     prev_view = f"rankflow_prev_{uuid.uuid4().hex[:12]}"

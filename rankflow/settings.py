@@ -40,6 +40,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def cores(spark: SparkSession) -> int:
+    """Tasks that the session can run side by side."""
+    return spark.sparkContext.defaultParallelism
+
+
 def work_root(spark: SparkSession) -> str:
     """Shared folder for run state and outputs: the session's checkpoint folder.
 
