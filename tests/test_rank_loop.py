@@ -21,3 +21,20 @@ def test_a_step_is_not_gathered_at_the_driver(spark):
     finally:
         prepared.release()
     assert "Broadcast" not in plan and plan.count("SortMergeJoin") == 2
+
+
+def test_state_lines_stay_in_place_and_in_order(spark):
+    from rankflow.plans.jobs import TextGraph
+
+    graph = TextGraph.load(lines(spark))
+    try:
+        ranks = spark.read.schema(it.INITIAL_SCHEMA).parquet(graph.prepared.initial_path).select("id", "rank").hint("shuffle_hash")
+        state = graph.lines_by_id.join(ranks, "id").sortWithinPartitions("node")
+        plan = state._jdf.queryExecution().executedPlan().toString()
+        texts = {r.node: r.links_text for r in state.collect()}
+    finally:
+        graph.release()
+    # Above the cached lines there is neither a sort nor an exchange.
+    above = plan.split("InMemoryTableScan")[0]
+    assert "Exchange" not in above and "Sort [" not in above
+    assert texts == {"A": "B C ", "B": "C ", "C": "A ", "D": ""}
