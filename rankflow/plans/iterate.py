@@ -114,7 +114,7 @@ def state_path(run_dir: str, step: int) -> str:
 
 
 def node_table(graph: LinkGraph, folded: DataFrame, salt_rows: int) -> DataFrame:
-    """``id, node, rank, out_degree, nsalt, declared`` for every declared, source or target node."""
+    """``node, rank, out_degree, nsalt, declared`` for every declared, source or target node."""
     null_rank = F.lit(None).cast("double")
     rows = (
         folded.select(F.col("src").alias("node"), null_rank.alias("rank"), F.col("mult").alias("out_degree"), F.lit(1).cast("bigint").alias("fanout"), F.lit(True).alias("is_src"))
@@ -129,7 +129,6 @@ def node_table(graph: LinkGraph, folded: DataFrame, salt_rows: int) -> DataFrame
     )
     nsalt = F.greatest(F.lit(1), F.ceil(F.col("fanout") / F.lit(salt_rows))).cast("int")
     return agg.select(
-        F.monotonically_increasing_id().alias("id"),
         "node",
         F.coalesce("declared_rank", F.when(F.col("is_src"), F.lit(1.0)), F.lit(0.0)).alias("rank"),
         F.col("out_degree").cast("bigint").alias("out_degree"),
@@ -157,18 +156,19 @@ def salted_links(folded: DataFrame, nodes: DataFrame, partitions: int) -> DataFr
     """
     sources = nodes.where(F.col("out_degree") > 0).select(F.col("node").alias("src"), F.col("id").alias("src_id"), "nsalt")
     targets = nodes.select(F.col("node").alias("dst"), F.col("id").alias("dst_id"))
-    return (
-        folded.join(sources, "src")
-        .join(targets, "dst")
-        .select(
-            F.col("src_id").alias("src"),
-            F.pmod(F.xxhash64("dst_id"), F.col("nsalt").cast("bigint")).cast("int").alias("salt"),
-            F.col("dst_id").alias("dst"),
-            "mult",
-        )
-        .repartition(partitions, "src", "salt")
-        .sortWithinPartitions("src", "salt")
-    )
+    linked = folded.join(sources, "src").join(targets, "dst")
+    return _in_place(linked.select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"), "mult", "nsalt"), partitions)
+
+
+def numbered_links(folded: DataFrame, nodes: DataFrame, partitions: int) -> DataFrame:
+    """As ``salted_links``, of links that hold node ids already: only hot sources, which are few, are looked up."""
+    hot = nodes.where(F.col("nsalt") > 1).select(F.col("id").alias("src"), "nsalt")
+    return _in_place(folded.join(hot, "src", "left").withColumn("nsalt", F.coalesce("nsalt", F.lit(1))), partitions)
+
+
+def _in_place(links: DataFrame, partitions: int) -> DataFrame:
+    salt = F.pmod(F.xxhash64("dst"), F.col("nsalt").cast("bigint")).cast("int").alias("salt")
+    return links.select("src", salt, "dst", "mult").repartition(partitions, "src", "salt").sortWithinPartitions("src", "salt")
 
 
 # One synchronous step over node ids.  {prev} is the previous state, {links}
@@ -242,15 +242,23 @@ def prepare(
     run_dir: str,
     *,
     salt_rows: int = settings.SALT_ROWS,
+    numbered: bool = False,
 ) -> PreparedGraph:
-    """Fold parallel links, write the starting node table, cache the salted links."""
+    """Fold parallel links, write the starting node table, cache the salted links.
+
+    ``numbered`` says that the graph's nodes are BIGINT ids rather than names;
+    they are kept, and nothing is joined to names.
+    """
     spark = graph.links.sparkSession
     folded = graph.links.groupBy("src", "dst").agg(F.sum("mult").alias("mult")).persist(StorageLevel.MEMORY_AND_DISK)
     initial_path = f"{run_dir}/initial"
     try:
-        node_table(graph, folded, salt_rows).write.parquet(initial_path)
+        table = node_table(graph, folded, salt_rows)
+        table = table.withColumnRenamed("node", "id") if numbered else table.select(F.monotonically_increasing_id().alias("id"), "*")
+        table.write.parquet(initial_path)
         nodes = spark.read.schema(INITIAL_SCHEMA).parquet(initial_path)
-        links = salted_links(folded, nodes, link_partitions(spark, folded.count())).persist(StorageLevel.MEMORY_AND_DISK)
+        place = numbered_links if numbered else salted_links
+        links = place(folded, nodes, link_partitions(spark, folded.count())).persist(StorageLevel.MEMORY_AND_DISK)
         links.count()
     except BaseException:
         folded.unpersist()

@@ -36,10 +36,6 @@ def validate_damping(damping) -> float:
     return d
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def cores(spark: SparkSession) -> int:
     """Tasks that the session can run side by side."""
     return spark.sparkContext.defaultParallelism

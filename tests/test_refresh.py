@@ -52,3 +52,12 @@ def test_weeks_start_on_monday_in_utc(spark):
         assert spark.range(1).select(week_of(sunday).alias("s"), week_of(monday).alias("m")).first() == (WEEKS[0], WEEKS[1])
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_a_link_delivered_again_in_a_later_week_counts_once(spark):
+    # Records made up for the test: link 1 comes again a week later.
+    rows = [(1, "a", "b", 2), (2, "a", "c", 2), (1, "a", "b", 9)]
+    links = spark.createDataFrame([(i, s, d, datetime(2026, 3, day, tzinfo=timezone.utc)) for i, s, d, day in rows], "link_id long, src string, dst string, ingested_at timestamp")
+    got = {(r.week, r.node): r["rank"] for r in refresh_weekly(links, links.select("src").toDF("node"), 0.85).collect()}
+    assert len(got) == 6
+    assert got[WEEKS[1], "b"] == pytest.approx(got[WEEKS[1], "c"], abs=1e-12)
