@@ -20,7 +20,9 @@ def test_a_step_is_not_gathered_at_the_driver(spark):
         plan = it.step_frame(start, prepared, 0.85)._jdf.queryExecution().executedPlan().toString()
     finally:
         prepared.release()
-    assert "Broadcast" not in plan and plan.count("SortMergeJoin") == 2
+    # The joins stand above the cached links; below them is how the links were made.
+    joins = plan.split("InMemoryTableScan")[0]
+    assert "Broadcast" not in joins and joins.count("SortMergeJoin") == 2
 
 
 def test_state_lines_stay_in_place_and_in_order(spark):
