@@ -3,7 +3,7 @@
 import pytest
 
 from rankflow import settings
-from rankflow.plans.clicks import click_depth
+from rankflow.plans.clicks import click_depth, links_in_place, next_targets
 from rankflow.plans.iterate import rank_until_settled
 from rankflow.plans.repair import rank_repaired, repair_links
 from rankflow.plans.reports import broken_links, write_crawl_list
@@ -49,6 +49,22 @@ def test_click_depth(spark, monkeypatch, every):
     assert click_depth(web.limit(0), known.limit(0), "p0").count() == 0
 
 
+def test_click_rounds_leave_the_links_in_place(spark):
+    """Only the pages reached last move to the links, which are neither shuffled nor sorted again."""
+    placed = links_in_place(links(spark, [("a", "b", None), ("a", "c", None), ("b", "c", None), ("b", None, None)]))
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        found = next_targets(placed, spark.createDataFrame([("b",), ("a",)], "node string"))
+        above = found._jdf.queryExecution().executedPlan().toString().split("InMemoryTableScan")[0].splitlines()
+        rows = sorted(tuple(r) for r in found.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        placed.unpersist()
+    join = next(n for n, line in enumerate(above) if "SortMergeJoin" in line)
+    assert not any("Exchange" in line or "Sort [" in line for line in above[join:])
+    assert rows == [("b", "a"), ("c", "a")]
+
+
 def test_broken_links(spark):
     rows = [("a", "gone", "x"), ("a", "gone", "x"), ("a", "gone", "B"), ("a", "b", "y"), ("b", "gone", None), ("gone", "gone", ""), ("b", "a", None)]
     web, known = links(spark, rows), pages(spark, [("gone", "h", 404), ("a", "h", 200), ("b", "h", None)])
